@@ -87,9 +87,12 @@ def sync_exchanges(spark: SparkSession, landed_dir: str, store_dir: str) -> Data
     return job.store.read("exchanges")
 
 
-def assign_market_ids(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
-    """Markets first listed in config responses and not yet stored, with new IDs."""
-    job = Job(spark, landed_dir, store_dir)
+def assign_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets first listed in config responses and not yet stored, with new IDs.
+
+    Read-only: the IDs are those ``sync_markets`` would write.
+    """
+    job = Job(spark, tables_dir, tables_dir)
     listings = collect.config_listings(job.payloads("config"), job.store.read("exchanges"))
     new = collect.new_markets(listings, job.store.read("markets"))
     return new.select("exchangeID", "name", "base", "quote", "ID")
