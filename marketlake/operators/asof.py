@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import asset_root, nan_to_null, utc_day
 
-_ONE_MICRO = F.expr("INTERVAL 1 MICROSECOND")
 
 
 def _midnight(day: dt.date) -> Column:
@@ -67,7 +66,7 @@ def asof_lookup(
         F.lead(point_time).over(order).alias("_at"),
         *[F.col(c).alias(f"_ac_{c}") for c in carry],
     )
-    end = F.col("_at") - _ONE_MICRO
+    end = F.col("_at") - F.expr("INTERVAL 1 MICROSECOND")
     if not keyed:
         end = F.coalesce(end, _midnight(end_day))
     daily = pts.where(F.col("_at").isNotNull() | F.lit(not keyed)).select(
