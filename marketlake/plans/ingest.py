@@ -39,7 +39,7 @@ class Job:
     ):
         self.spark = spark
         landed = Tables(spark, landed_dir) if landed_dir else None
-        self._payloads = payloads if payloads is not None else landed.read("payloads")
+        self._payloads = payloads if payloads is not None else landed.read_payloads()
         self.runs = runs if runs is not None else landed.read("collection_runs")
         self.store = Tables(spark, store_dir)
 

@@ -12,7 +12,7 @@ from marketlake.sources.tables import Tables
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).read("payloads")
+    return Tables(spark, tables_dir).read_payloads()
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     row per payload_id, then the per-run counts.
     """
     t = Tables(spark, tables_dir)
-    flags = pl.accepted_flag(t.read("payloads")).select(
+    flags = pl.accepted_flag(t.read_payloads()).select(
         "payload_id", "run_id", "endpoint", "accepted", F.col("status").isNull().alias("unreachable")
     )
     once = flags.dropDuplicates(["payload_id"])

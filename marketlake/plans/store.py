@@ -119,7 +119,7 @@ def to_units_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored marketID of every resolved listing, matched on the whole unique key."""
     t = Tables(spark, tables_dir)
-    listed = parsing.resolve_assets(pl.config_responses(t.read("payloads"))).where(F.col("resolved"))
+    listed = parsing.resolve_assets(pl.config_responses(t.read_payloads())).where(F.col("resolved"))
     ex = t.read("exchanges").select(F.col("name").alias("_ename"), F.col("ID").alias("exchangeID"))
     withx = listed.join(ex, listed["exchange"] == ex["_ename"], "left")
     out = collect.match_markets(withx, t.read("markets"))
@@ -129,7 +129,7 @@ def resolve_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enforce_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed markets that pass the markets table's NOT NULL rule (ignore mode)."""
     t = Tables(spark, tables_dir)
-    listed = parsing.resolve_assets(pl.config_responses(t.read("payloads")))
+    listed = parsing.resolve_assets(pl.config_responses(t.read_payloads()))
     ex = t.read("exchanges").select(F.col("name").alias("_ename"), F.col("ID").alias("exchangeID"))
     batch = listed.join(ex, listed["exchange"] == ex["_ename"], "left")
     return keyed.enforce_not_null(batch, collect.MARKET_KEY, "ignore").select(*collect.MARKET_KEY)
@@ -138,14 +138,14 @@ def enforce_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book levels of known markets with their marketID and capture time."""
     t = Tables(spark, tables_dir)
-    levels = parsing.book_levels(pl.orderbook_responses(t.read("payloads")))
+    levels = parsing.book_levels(pl.orderbook_responses(t.read_payloads()))
     return collect.stamp_rows(levels, t.read("exchanges"), t.read("markets"))
 
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response the ingest refuses, with its reason."""
     t = Tables(spark, tables_dir)
-    return collect.payload_rejects(t.read("payloads"), t.read("exchanges"), t.read("markets"))
+    return collect.payload_rejects(t.read_payloads(), t.read("exchanges"), t.read("markets"))
 
 
 def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     element) and how many responses carried the key.
     """
     t = Tables(spark, tables_dir)
-    bars = collect.candle_bars(t.read("payloads"), t.read("exchanges"), t.read("markets"))
+    bars = collect.candle_bars(t.read_payloads(), t.read("exchanges"), t.read("markets"))
     value_cols = ["timeClose", "baseVolume", "quoteVolume", "high", "low", "open", "close"]
     final = bars.groupBy("marketID", "timeOpen").agg(
         F.max(F.struct("fetched_at", "payload_id", "pos", F.struct(*value_cols).alias("v"))).alias("_f"),
@@ -180,7 +180,7 @@ def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delisted_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored markets that their exchange's latest accepted config no longer lists."""
     t = Tables(spark, tables_dir)
-    payloads = t.read("payloads")
+    payloads = t.read_payloads()
     ex = t.read("exchanges").select(F.col("name").alias("exchange"), F.col("ID").alias("exchangeID"))
     responses = pl.config_responses(payloads).join(ex, "exchange", "inner")
     latest = responses.groupBy("exchangeID", "exchange").agg(
@@ -205,7 +205,7 @@ def config_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     per market over config listings, a small dimension-sized set.
     """
     t = Tables(spark, tables_dir)
-    listings = collect.config_listings(t.read("payloads"), t.read("exchanges")).where(F.col("resolved"))
+    listings = collect.config_listings(t.read_payloads(), t.read("exchanges")).where(F.col("resolved"))
     matched = collect.match_markets(listings, t.read("markets")).where(F.col("marketID").isNotNull())
     rows = matched.select(
         "marketID", "fetched_at", "payload_id", "pos", "lotsize", "ratestep", F.lit(1).alias("_src")

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions import body_error, every_element_has, has_path, parse_body
 
-_V = "_v"
-
 # Required keys per endpoint, in the order they are checked. Each entry is
 # (container path or None for the top level, key path, reported key name).
 _CONFIG_KEYS = [
@@ -33,7 +31,6 @@ _ORDERBOOK_KEYS = [
     ("$.orders", "$.side", "side"),
 ]
 _CANDLE_KEYS = [(None, f"$.{name}", name) for name in schemas.CANDLE_ARRAYS]
-_KEYS = {"config": _CONFIG_KEYS, "orderbook": _ORDERBOOK_KEYS, "candles": _CANDLE_KEYS}
 
 RAGGED = "All arrays must be of the same length"
 
@@ -62,17 +59,9 @@ def _candle_lengths_differ(v: Column) -> Column:
     return ~same
 
 
-def decode(payloads: DataFrame) -> DataFrame:
-    """Payload rows plus the parsed body ``_v``, ``read_error`` and ``error``.
-
-    ``read_error`` covers HTTP errors, invalid JSON and a JSON null; ``error``
-    adds the first missing required key of the endpoint (every list element
-    is checked) and, for candles, unequal array lengths. NULL means valid.
-    """
-    v = F.col(_V)
-    read_err = body_error(F.col("status"), F.col("body"), v)
+def _key_errors(v: Column) -> Column:
     endpoint = F.col("endpoint")
-    key_err = (
+    return (
         F.when(endpoint == "config", _key_error(v, _CONFIG_KEYS))
         .when(endpoint == "orderbook", _key_error(v, _ORDERBOOK_KEYS))
         .when(
@@ -83,11 +72,33 @@ def decode(payloads: DataFrame) -> DataFrame:
             ),
         )
     )
-    return (
-        payloads.withColumn(_V, parse_body(F.col("body")))
-        .withColumn("read_error", read_err)
-        .withColumn("error", F.coalesce(F.col("read_error"), key_err))
-    )
+
+
+def decode(payloads: DataFrame, typed: dict | None = None) -> DataFrame:
+    """Payload rows plus ``read_error``, ``error`` and any ``typed`` extractions.
+
+    ``read_error`` covers HTTP errors, invalid JSON and a JSON null; ``error``
+    adds the first missing required key of the endpoint (every list element
+    is checked) and, for candles, unequal array lengths. NULL means valid.
+    ``typed`` maps output names to functions of the parsed body.
+
+    The body is parsed exactly once per row: the parsed value is bound as the
+    argument of a one-element ``transform`` lambda, and the derived fields
+    leave through ``inline``, a generator, so that no optimizer rule can copy
+    the parse into a filter or a second projection.
+    """
+    typed = typed or {}
+
+    def fields(v: Column) -> Column:
+        read_err = body_error(F.col("status"), F.col("body"), v)
+        return F.struct(
+            read_err.alias("read_error"),
+            F.coalesce(read_err, _key_errors(v)).alias("error"),
+            *[fn(v).alias(name) for name, fn in typed.items()],
+        )
+
+    parsed = F.transform(F.array(parse_body(F.col("body"))), fields)
+    return payloads.select("*", F.inline(parsed))
 
 
 def read_payloads(payloads: DataFrame) -> DataFrame:
@@ -98,14 +109,27 @@ def read_payloads(payloads: DataFrame) -> DataFrame:
 def validate_keys(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload_id with the first validation error, or NULL."""
     return (
-        decode(payloads)
+        decode(payloads.select("payload_id", "endpoint", "status", "body"))
         .select("payload_id", "endpoint", "error")
         .dropDuplicates(["payload_id"])
     )
 
 
-def _accepted(payloads: DataFrame, endpoint: str) -> DataFrame:
-    return decode(payloads.where(F.col("endpoint") == endpoint)).where(F.col("error").isNull())
+def _accepted(payloads: DataFrame, endpoint: str, typed: dict) -> DataFrame:
+    rows = payloads.where(F.col("endpoint") == endpoint)
+    return decode(rows, typed).where(F.col("error").isNull())
+
+
+def _asset_list(v: Column) -> Column:
+    assets = F.try_variant_get(v, "$.assets", f"array<{schemas.ASSET_ELEMENT}>")
+    return F.transform(
+        assets,
+        lambda a: F.struct(
+            a["id"].alias("id"),
+            a["symbol"].alias("symbol"),
+            a["unitinfo"]["conventional"]["conversionFactor"].alias("conversionFactor"),
+        ),
+    )
 
 
 def config_responses(payloads: DataFrame) -> DataFrame:
@@ -114,42 +138,23 @@ def config_responses(payloads: DataFrame) -> DataFrame:
     ``assets`` is ``array<struct<id, symbol, conversionFactor>>`` and
     ``markets`` the listed markets; a list given as a JSON object yields NULL.
     """
-    v = F.col(_V)
-    assets = F.try_variant_get(v, "$.assets", f"array<{schemas.ASSET_ELEMENT}>")
+    typed = {
+        "assets": _asset_list,
+        "markets": lambda v: F.try_variant_get(v, "$.markets", f"array<{schemas.MARKET_ELEMENT}>"),
+    }
     return (
-        _accepted(payloads, "config")
-        .select(
-            "payload_id",
-            "run_id",
-            "exchange",
-            "fetched_at",
-            F.transform(
-                assets,
-                lambda a: F.struct(
-                    a["id"].alias("id"),
-                    a["symbol"].alias("symbol"),
-                    a["unitinfo"]["conventional"]["conversionFactor"].alias("conversionFactor"),
-                ),
-            ).alias("assets"),
-            F.try_variant_get(v, "$.markets", f"array<{schemas.MARKET_ELEMENT}>").alias("markets"),
-        )
+        _accepted(payloads, "config", typed)
+        .select("payload_id", "run_id", "exchange", "fetched_at", "assets", "markets")
         .dropDuplicates(["payload_id"])
     )
 
 
 def orderbook_responses(payloads: DataFrame) -> DataFrame:
     """Accepted order-book responses, one row per payload_id, ``orders`` typed."""
+    typed = {"orders": lambda v: F.try_variant_get(v, "$.orders", f"array<{schemas.ORDER_ELEMENT}>")}
     return (
-        _accepted(payloads, "orderbook")
-        .select(
-            "payload_id",
-            "run_id",
-            "exchange",
-            "base",
-            "quote",
-            "fetched_at",
-            F.try_variant_get(F.col(_V), "$.orders", f"array<{schemas.ORDER_ELEMENT}>").alias("orders"),
-        )
+        _accepted(payloads, "orderbook", typed)
+        .select("payload_id", "run_id", "exchange", "base", "quote", "fetched_at", "orders")
         .dropDuplicates(["payload_id"])
     )
 
@@ -160,23 +165,17 @@ def candle_responses(payloads: DataFrame) -> DataFrame:
     The eight arrays are zipped into ``bars``: one struct per index, fields
     named after the arrays.
     """
-    v = F.col(_V)
-    arrays = [
-        F.try_variant_get(v, f"$.{name}", "array<bigint>").alias(name)
-        for name in schemas.CANDLE_ARRAYS
-    ]
+
+    def bars(v: Column) -> Column:
+        arrays = [
+            F.try_variant_get(v, f"$.{name}", "array<bigint>").alias(name)
+            for name in schemas.CANDLE_ARRAYS
+        ]
+        return F.arrays_zip(*arrays)
+
     return (
-        _accepted(payloads, "candles")
-        .select(
-            "payload_id",
-            "run_id",
-            "exchange",
-            "base",
-            "quote",
-            "period",
-            "fetched_at",
-            F.arrays_zip(*arrays).alias("bars"),
-        )
+        _accepted(payloads, "candles", {"bars": bars})
+        .select("payload_id", "run_id", "exchange", "base", "quote", "period", "fetched_at", "bars")
         .dropDuplicates(["payload_id"])
     )
 

@@ -51,6 +51,22 @@ class Tables:
         schema = schemas.ALL_TABLES[name]
         return self._read_raw(name).select(*schema.names)
 
+    def read_payloads(self) -> DataFrame:
+        """Landed payloads, spread over the cluster when the scan is under-split.
+
+        A scan yields at least one task per Parquet row group; an input with
+        fewer splits than the session's parallelism (one large row group, say)
+        would parse every body in a few tasks. Such a scan is hash-partitioned
+        by payload_id, which is also the clustering the de-duplication and the
+        per-response aggregations need, so it replaces their shuffle instead
+        of adding one. A well-split input is left as it is.
+        """
+        df = self.read("payloads")
+        want = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want, "payload_id")
+        return df
+
     def read_on_disk(self, name: str) -> DataFrame:
         """The table with the store's extra columns (partition, write stamps).
 
