@@ -271,7 +271,75 @@ SELECT m.marketID, m.timeOpen, m.timeClose, m.baseVolume, m.quoteVolume, m.high,
 FROM matched m LEFT JOIN scoped s ON s.asset = m.root AND s.time = m.pd
 """
 
+# Price levels of every valid order-book response, parsed with DuckDB's JSON reader.
+BOOK_LEVELS_SQL = """WITH p AS (SELECT DISTINCT ON (payload_id) * FROM payloads WHERE endpoint = 'orderbook'),
+ok AS (
+  SELECT payload_id, exchange, base, quote, fetched_at, body::JSON AS j FROM p
+  WHERE status IS NOT NULL AND status < 400 AND json_valid(body) AND trim(body) <> 'null'
+),
+o AS (SELECT ok.*, from_json(j->'orders', '["json"]') AS orders FROM ok WHERE json_exists(j, '$.orders')),
+good AS (
+  SELECT * FROM o WHERE json_type(j->'orders') <> 'ARRAY' AND json_exists(j, '$.orders.rate') AND json_exists(j, '$.orders.qty') AND json_exists(j, '$.orders.side')
+     OR json_type(j->'orders') = 'ARRAY' AND coalesce(list_bool_and(list_transform(orders, lambda e:
+          json_type(e) = 'OBJECT' AND json_exists(e, '$.rate') AND json_exists(e, '$.qty') AND json_exists(e, '$.side'))), true)
+),
+lv AS (
+  SELECT payload_id, exchange, base, quote, fetched_at, u.i - 1 AS pos,
+         (u.e->>'rate')::BIGINT AS rate, (u.e->>'qty')::BIGINT AS qty, (u.e->>'side')::INT AS side
+  FROM good, unnest(orders) WITH ORDINALITY AS u(e, i)
+  WHERE json_type(j->'orders') = 'ARRAY'
+)
+SELECT payload_id, exchange, base, quote, fetched_at, rate, sum(qty)::BIGINT AS qty,
+       CASE WHEN arg_min(side, pos) = 1 THEN 'buy' ELSE 'sell' END AS side
+FROM lv GROUP BY payload_id, exchange, base, quote, fetched_at, rate
+"""
+
+# The candles table after the 24h upsert of the landed candle responses.
+SYNC_CANDLES_SQL = """
+WITH p AS (SELECT DISTINCT ON (payload_id) * FROM payloads WHERE endpoint = 'candles' AND period = '24h'),
+ok AS (
+  SELECT payload_id, exchange, base, quote, fetched_at, body::JSON AS j FROM p
+  WHERE status IS NOT NULL AND status < 400 AND json_valid(body) AND trim(body) <> 'null'
+),
+arr AS (
+  SELECT ok.*,
+         from_json(j->'startStamps', '["BIGINT"]') AS s, from_json(j->'endStamps', '["BIGINT"]') AS e,
+         from_json(j->'matchVolumes', '["BIGINT"]') AS bv, from_json(j->'quoteVolumes', '["BIGINT"]') AS qv,
+         from_json(j->'highRates', '["BIGINT"]') AS hi, from_json(j->'lowRates', '["BIGINT"]') AS lo,
+         from_json(j->'startRates', '["BIGINT"]') AS op, from_json(j->'endRates', '["BIGINT"]') AS cl
+  FROM ok
+  WHERE json_type(j->'startStamps') = 'ARRAY' AND json_type(j->'endStamps') = 'ARRAY'
+    AND json_type(j->'matchVolumes') = 'ARRAY' AND json_type(j->'quoteVolumes') = 'ARRAY'
+    AND json_type(j->'highRates') = 'ARRAY' AND json_type(j->'lowRates') = 'ARRAY'
+    AND json_type(j->'startRates') = 'ARRAY' AND json_type(j->'endRates') = 'ARRAY'
+),
+same AS (
+  SELECT * FROM arr WHERE len(s) = len(e) AND len(s) = len(bv) AND len(s) = len(qv) AND len(s) = len(hi)
+    AND len(s) = len(lo) AND len(s) = len(op) AND len(s) = len(cl)
+),
+mk AS (
+  SELECT m.ID AS marketID, x.name AS exchange, m.base, m.quote
+  FROM markets m JOIN exchanges x ON x.ID = m.exchangeID
+),
+bars AS (
+  SELECT mk.marketID, make_timestamptz(s[i] * 1000) AS timeOpen, make_timestamptz(e[i] * 1000) AS timeClose,
+         bv[i] AS baseVolume, qv[i] AS quoteVolume, hi[i] AS high, lo[i] AS low, op[i] AS open, cl[i] AS close,
+         same.fetched_at, same.payload_id, i
+  FROM same JOIN mk ON mk.exchange = same.exchange AND mk.base = same.base AND mk.quote = same.quote,
+       range(1, len(s) + 1) r(i)
+),
+win AS (
+  SELECT * EXCLUDE (fetched_at, payload_id, i, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY marketID, timeOpen ORDER BY fetched_at DESC, payload_id DESC, i DESC) AS rn
+    FROM bars) WHERE rn = 1
+)
+SELECT * FROM win
+UNION ALL
+SELECT c.* FROM candles c WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.marketID = c.marketID AND w.timeOpen = c.timeOpen)
+"""
+
 ALL = {
+    "book_levels": BOOK_LEVELS_SQL,
     "daily_usd_volume": DAILY_USD_VOLUME_SQL,
     "candle_view": CANDLE_VIEW_SQL,
     "book_view": BOOK_VIEW_SQL,
@@ -304,3 +372,8 @@ ALL = {
     "book_depth_usd": BOOK_DEPTH_USD_SQL,
     "attach_value": ATTACH_VALUE_SQL,
 }
+
+# Statements of what store-writing jobs leave in their table.
+WRITES = {
+    "sync_candles": SYNC_CANDLES_SQL,
+}

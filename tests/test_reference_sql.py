@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from marketlake.plans import payloads, prices, reports, store
-from marketlake.plans.reference_sql import ALL
+from marketlake.plans import ingest
+from marketlake.plans.reference_sql import ALL, WRITES
+from marketlake.sources.tables import import_tables
 from marketlake.sources.tables import Tables
 from tests.compare import duck, mismatches
 
 JOBS = {
+    "book_levels": payloads.book_levels,
     "daily_usd_volume": reports.daily_usd_volume,
     "candle_view": reports.candle_view,
     "book_view": reports.book_view,
@@ -76,3 +79,11 @@ def test_run_summary_counts(spark, data_root):
     FROM p LEFT JOIN collection_runs r USING (run_id) GROUP BY ALL
     """
     assert not mismatches(payloads.run_summary(spark, d), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sync_candles_equals_reference_sql(spark, data_root, scratch, folder):
+    tables_dir = f"{data_root}/{folder}"
+    import_tables(spark, tables_dir, scratch)
+    written = ingest.sync_candles(spark, tables_dir, scratch)
+    assert not mismatches(written, duck(tables_dir), WRITES["sync_candles"])
