@@ -197,6 +197,17 @@ cv AS (
   LEFT JOIN exchanges e ON e.ID = m.exchangeID
 )"""
 
+CONVERT_VALUE_USD_SQL = f"""
+WITH cv AS (SELECT * FROM ({CANDLE_VIEW_SQL})), {_PRICES},
+span AS (SELECT min({_day('timeOpen')}) AS d0, max({_day('timeOpen')}) AS d1 FROM cv),
+scoped AS (SELECT px.* FROM px, span
+           WHERE px.asset IN (SELECT split_part(baseAsset, '.', 1) FROM cv WHERE baseAsset IS NOT NULL)
+             AND {_day('px.time')} BETWEEN span.d0 AND span.d1),
+matched AS (SELECT cv.*, (SELECT max(time) FROM scoped WHERE scoped.time <= cv.timeOpen) AS pd FROM cv)
+SELECT m.* EXCLUDE (pd), m.baseVol * s.price AS baseVolUSD
+FROM matched m LEFT JOIN scoped s ON s.asset = split_part(m.baseAsset, '.', 1) AND s.time = m.pd
+"""
+
 DAILY_USD_VOLUME_BY_EXCHANGE_SQL = f"""
 WITH {_VALUED}, {_PRICES},
 span AS (SELECT min({_day('t')}) AS d0, max({_day('t')}) AS d1 FROM cv),
@@ -339,6 +350,7 @@ SELECT c.* FROM candles c WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.marketID
 """
 
 ALL = {
+    "convert_value_usd": CONVERT_VALUE_USD_SQL,
     "book_levels": BOOK_LEVELS_SQL,
     "daily_usd_volume": DAILY_USD_VOLUME_SQL,
     "candle_view": CANDLE_VIEW_SQL,

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from marketlake.plans import payloads, prices, reports, store
-from marketlake.plans import ingest
+from marketlake.plans import ingest, payloads_sql
 from marketlake.plans.reference_sql import ALL, WRITES
-from marketlake.sources.tables import import_tables
+from marketlake.sources.tables import create_tables, import_tables
 from marketlake.sources.tables import Tables
 from tests.compare import duck, mismatches
 
 JOBS = {
+    "convert_value_usd": reports.convert_value_usd,
     "book_levels": payloads.book_levels,
     "daily_usd_volume": reports.daily_usd_volume,
     "candle_view": reports.candle_view,
@@ -87,3 +88,73 @@ def test_sync_candles_equals_reference_sql(spark, data_root, scratch, folder):
     import_tables(spark, tables_dir, scratch)
     written = ingest.sync_candles(spark, tables_dir, scratch)
     assert not mismatches(written, duck(tables_dir), WRITES["sync_candles"])
+
+
+# --- jobs over landed responses, checked against DuckDB's own JSON parsing -----
+
+PAYLOAD_JOBS = {
+    "read_payloads": payloads.read_payloads,
+    "validate_keys": payloads.validate_keys,
+    "parse_assets": payloads.parse_assets,
+    "parse_markets": payloads.parse_markets,
+    "resolve_assets": payloads.resolve_assets,
+    "resolve_market_ids": store.resolve_market_ids,
+    "enforce_not_null": store.enforce_not_null,
+    "assign_ids": ingest.assign_market_ids,
+    "delisted_markets": store.delisted_markets,
+    "config_changes": store.config_changes,
+    "parse_orders": payloads.parse_orders,
+    "decode_side": payloads.decode_side,
+    "stamp_rows": store.stamp_rows,
+    "parse_candles": payloads.parse_candles,
+    "map_columns": payloads.map_columns,
+    "from_epoch_ms": payloads.from_epoch_ms,
+    "candle_revisions": store.candle_revisions,
+    "payload_rejects": store.payload_rejects,
+    "dedupe_payloads": payloads.dedupe_payloads,
+    "run_summary": payloads.run_summary,
+    "to_utc": payloads.to_utc,
+    "create_tables": create_tables,
+}
+
+STORE_JOBS = {
+    "sync_exchanges": ingest.sync_exchanges,
+    "sync_markets": ingest.sync_markets,
+    "upsert": ingest.upsert_config,
+    "append_snapshot": ingest.append_snapshot,
+    "snapshot_books": ingest.snapshot_books,
+    "insert_ignore": ingest.insert_ignore_candles,
+    "ingest_batch": ingest.ingest_batch,
+    "rebuild_tables": ingest.rebuild_tables,
+}
+
+
+def test_every_payload_reference_has_a_job():
+    assert set(PAYLOAD_JOBS) == set(payloads_sql.READS)
+    assert set(STORE_JOBS) == set(payloads_sql.WRITES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(payloads_sql.READS))
+def test_payload_job_equals_reference_sql(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    problems = mismatches(PAYLOAD_JOBS[name](spark, tables_dir), duck(tables_dir), payloads_sql.READS[name])
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", ["delisted_markets", "config_changes"])
+def test_sparse_reports_at_larger_scale(spark, data_root, name):
+    # These only have rows once several config responses disagree (sf0.1).
+    tables_dir = f"{data_root}/sf0.1"
+    got = PAYLOAD_JOBS[name](spark, tables_dir)
+    assert got.count() > 0
+    assert not mismatches(got, duck(tables_dir), payloads_sql.READS[name])
+
+
+@pytest.mark.parametrize("name", sorted(payloads_sql.WRITES))
+def test_store_job_equals_reference_sql(spark, data_root, scratch, name):
+    tables_dir = f"{data_root}/odd"
+    if name != "rebuild_tables":
+        import_tables(spark, tables_dir, scratch)
+    written = STORE_JOBS[name](spark, tables_dir, scratch)
+    assert not mismatches(written, duck(tables_dir), payloads_sql.WRITES[name])
