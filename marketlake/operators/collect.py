@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions import from_epoch_ms
 from marketlake.operators import keyed, parsing
-from marketlake.sources import payloads as pl
 
 UNKNOWN_EXCHANGE = "unknown exchange"
 UNKNOWN_MARKET = "unknown market"
@@ -49,14 +48,14 @@ def new_exchanges(runs: DataFrame, exchanges: DataFrame) -> DataFrame:
 # --- markets and config ------------------------------------------------------------
 
 
-def config_listings(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
+def config_listings(responses: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Markets listed by accepted config responses of registered exchanges.
 
     Asset ids are resolved within each response; ``exchangeID`` comes from
     an exact name match. Rows keep ``resolved`` so callers can reject
     markets naming an absent asset id.
     """
-    listed = parsing.resolve_assets(pl.config_responses(payloads))
+    listed = parsing.resolve_assets(responses)
     ex = exchanges.select(F.col("name").alias("_ename"), F.col("ID").alias("exchangeID"))
     return listed.join(ex, listed["exchange"] == ex["_ename"], "inner").drop("_ename")
 
@@ -150,13 +149,13 @@ def stamp_rows(levels: DataFrame, exchanges: DataFrame, markets: DataFrame) -> D
     )
 
 
-def snapshot_levels(payloads: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
+def snapshot_levels(responses: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
     """Levels of every accepted book response of a known market, one snapshot each.
 
     Of several responses with the same (marketID, TimeStamp) only the one
     with the smallest payload_id counts.
     """
-    levels = parsing.book_levels(pl.orderbook_responses(payloads))
+    levels = parsing.book_levels(responses)
     stamped = stamp_rows(levels, exchanges, markets)
     w = Window.partitionBy("marketID", "TimeStamp")
     return (
@@ -172,13 +171,12 @@ def new_snapshots(levels: DataFrame, stored_books: DataFrame) -> DataFrame:
     return levels.join(keys, ["marketID", "TimeStamp"], "left_anti").select(*schemas.BOOKS.names)
 
 
-def candle_bars(payloads: DataFrame, exchanges: DataFrame, markets: DataFrame, period: str = "24h") -> DataFrame:
+def candle_bars(responses: DataFrame, exchanges: DataFrame, markets: DataFrame, period: str = "24h") -> DataFrame:
     """Bars of accepted candle responses of one period, with their market.
 
     Carries ``fetched_at``, ``payload_id`` and ``pos`` for ordering.
     """
-    responses = pl.candle_responses(payloads.where(F.col("period") == period))
-    bars = parsing.parse_candles(responses)
+    bars = parsing.parse_candles(responses.where(F.col("period") == period))
     matched = _market_of_pair(bars, exchanges, markets, "inner")
     return matched.select(
         "marketID",
@@ -221,7 +219,7 @@ def merge_bars(stored: DataFrame, newest: DataFrame) -> DataFrame:
 # --- rejects ----------------------------------------------------------------------------
 
 
-def payload_rejects(payloads: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
+def payload_rejects(checked: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
     """Every refused response once, with the first reason that applies.
 
     Validation errors first; then a config of an unregistered exchange; then
@@ -229,7 +227,7 @@ def payload_rejects(payloads: DataFrame, exchanges: DataFrame, markets: DataFram
     Candles of other periods are never rejected for their market, and an
     empty order list is not a reject.
     """
-    checked = pl.decode(payloads).select(
+    checked = checked.select(
         "payload_id", "exchange", "endpoint", "base", "quote", "period", "fetched_at", "error"
     ).dropDuplicates(["payload_id"])
     ex = exchanges.select(F.col("name").alias("_ename"), F.col("ID").alias("_eid"))

@@ -13,12 +13,14 @@ the touched partitions are overwritten.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import utc_day, utc_month
 from marketlake.operators import collect, keyed
+from marketlake.sources import payloads as pl
 from marketlake.sources.tables import Tables, create_tables
 
 
@@ -43,9 +45,34 @@ class Job:
         self.runs = runs if runs is not None else landed.read("collection_runs")
         self.store = Tables(spark, store_dir)
 
-    def payloads(self, endpoint: str | None = None) -> DataFrame:
-        p = self._payloads
-        return p if endpoint is None else p.where(F.col("endpoint") == endpoint)
+        self._decoded: dict[str, DataFrame] = {}
+
+    def decoded(self, endpoint: str) -> DataFrame:
+        """One endpoint's rows, each body parsed once for the whole job.
+
+        The decoded rows (body dropped) feed both the step and its rejects,
+        so they are persisted until ``close``; a lost block is recomputed
+        from the landed files.
+        """
+        if endpoint not in self._decoded:
+            rows = pl.decode_endpoint(self._payloads, endpoint)
+            self._decoded[endpoint] = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._decoded[endpoint]
+
+    def responses(self, endpoint: str) -> DataFrame:
+        """Accepted responses of one endpoint, typed, one row per payload_id."""
+        return pl.accepted(self.decoded(endpoint), endpoint)
+
+    def close(self) -> None:
+        for rows in self._decoded.values():
+            rows.unpersist()
+        self._decoded.clear()
+
+    def __enter__(self) -> "Job":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
 
     def record_rejects(self, rows: DataFrame) -> None:
         """Insert-or-ignore rejects by (payload_id, pos)."""
@@ -57,7 +84,7 @@ class Job:
 
     def reject_payloads(self, endpoint: str) -> None:
         rows = collect.payload_rejects(
-            self.payloads(endpoint), self.store.read("exchanges"), self.store.read("markets")
+            self.decoded(endpoint), self.store.read("exchanges"), self.store.read("markets")
         )
         self.record_rejects(collect.rejects_rows(rows, _empty_asset_rejects(self.spark)))
 
@@ -82,9 +109,9 @@ def exchanges_step(job: Job) -> None:
 
 def sync_exchanges(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
     """Register every exchange named in the runs' lists; return all exchanges."""
-    job = Job(spark, landed_dir, store_dir)
-    exchanges_step(job)
-    return job.store.read("exchanges")
+    with Job(spark, landed_dir, store_dir) as job:
+        exchanges_step(job)
+        return job.store.read("exchanges")
 
 
 def assign_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +119,10 @@ def assign_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Read-only: the IDs are those ``sync_markets`` would write.
     """
-    job = Job(spark, tables_dir, tables_dir)
-    listings = collect.config_listings(job.payloads("config"), job.store.read("exchanges"))
-    new = collect.new_markets(listings, job.store.read("markets"))
+    responses = pl.config_responses(Tables(spark, tables_dir).read_payloads())
+    t = Tables(spark, tables_dir)
+    listings = collect.config_listings(responses, t.read("exchanges"))
+    new = collect.new_markets(listings, t.read("markets"))
     return new.select("exchangeID", "name", "base", "quote", "ID")
 
 
@@ -105,21 +133,10 @@ def _upsert_configs(job: Job, listings: DataFrame) -> None:
     job.store.overwrite("market_config", job.store.materialize(merged))
 
 
-def sync_markets(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
-    """Add newly listed markets with new IDs and refresh their config.
-
-    Markets naming an asset id absent from their response, and bad config
-    payloads, go to the rejects table.
-    """
-    job = Job(spark, landed_dir, store_dir)
-    markets_step(job)
-    return job.store.read("markets")
-
-
 def markets_step(job: Job) -> None:
     """Insert-or-ignore new markets, upsert their config, record rejects."""
     listings = job.store.materialize(
-        collect.config_listings(job.payloads("config"), job.store.read("exchanges"))
+        collect.config_listings(job.responses("config"), job.store.read("exchanges"))
     )
     job.store.append("markets", collect.new_markets(listings, job.store.read("markets")))
     _upsert_configs(job, listings)
@@ -127,33 +144,39 @@ def markets_step(job: Job) -> None:
     job.record_rejects(collect.asset_rejects(listings))
 
 
+def sync_markets(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
+    """Add newly listed markets with new IDs and refresh their config.
+
+    Markets naming an asset id absent from their response, and bad config
+    payloads, go to the rejects table.
+    """
+    with Job(spark, landed_dir, store_dir) as job:
+        markets_step(job)
+        return job.store.read("markets")
+
+
 def upsert_config(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
     """Replace each listed market's config with its latest accepted response.
 
     Fails before writing anything if a winning row has a NULL.
     """
-    job = Job(spark, landed_dir, store_dir)
-    listings = collect.config_listings(job.payloads("config"), job.store.read("exchanges"))
-    _upsert_configs(job, listings)
-    return job.store.read("market_config")
+    with Job(spark, landed_dir, store_dir) as job:
+        listings = collect.config_listings(job.responses("config"), job.store.read("exchanges"))
+        _upsert_configs(job, listings)
+        return job.store.read("market_config")
 
 
 # --- facts ------------------------------------------------------------------------
 
 
-def append_snapshot(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
-    """Append the levels of new book snapshots and return exactly those levels.
+def books_step(job: Job) -> DataFrame:
+    """Append new snapshots; returns the appended levels.
 
     Only the snapshot days touched are read back for the duplicate check
     (partition pruning on ``snapshot_day``).
     """
-    return books_step(Job(spark, landed_dir, store_dir))
-
-
-def books_step(job: Job) -> DataFrame:
-    """Append new snapshots; returns the appended levels."""
     levels = job.store.materialize(
-        collect.snapshot_levels(job.payloads("orderbook"), job.store.read("exchanges"), job.store.read("markets"))
+        collect.snapshot_levels(job.responses("orderbook"), job.store.read("exchanges"), job.store.read("markets"))
     )
     days = _values(levels.select(utc_day("TimeStamp").alias("d")), "d")
     stored = job.store.read_on_disk("books").where(F.col(schemas.BOOKS_PARTITION).isin(days))
@@ -162,71 +185,86 @@ def books_step(job: Job) -> DataFrame:
     return new
 
 
-def snapshot_books(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
-    """Append new book snapshots, reject bad book payloads; return all books."""
-    job = Job(spark, landed_dir, store_dir)
-    books_step(job)
-    job.reject_payloads("orderbook")
-    return job.store.read("books")
-
+def append_snapshot(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
+    """Append the levels of new book snapshots and return exactly those levels."""
+    with Job(spark, landed_dir, store_dir) as job:
+        return books_step(job)
 
-def sync_candles(spark: SparkSession, landed_dir: str, store_dir: str, period: str = "24h") -> DataFrame:
-    """Upsert bars of accepted candle responses; the newest response wins.
 
-    Only the months touched are rewritten (dynamic partition overwrite).
-    """
-    job = Job(spark, landed_dir, store_dir)
-    candles_step(job, period)
-    return job.store.read("candles")
+def snapshot_books(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
+    """Append new book snapshots, reject bad book payloads; return all books."""
+    with Job(spark, landed_dir, store_dir) as job:
+        books_step(job)
+        job.reject_payloads("orderbook")
+        return job.store.read("books")
 
 
-def candles_step(job: Job, period: str = "24h") -> None:
-    """Upsert the newest bars by (marketID, timeOpen), record rejects."""
-    bars = collect.candle_bars(job.payloads("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
-    newest = job.store.materialize(collect.newest_bars(bars).drop("pos"))
-    months = _values(newest.select(utc_month("timeOpen").alias("m")), "m")
-    stored = (
+def _stored_bars_of(job: Job, bars: DataFrame) -> DataFrame:
+    """Stored candles of the months ``bars`` touch (partition pruning on open_month)."""
+    months = _values(bars.select(utc_month("timeOpen").alias("m")), "m")
+    return (
         job.store.read_on_disk("candles")
         .where(F.col(schemas.CANDLES_PARTITION).isin(months))
         .select(*schemas.CANDLES_ON_DISK.names)
     )
-    merged = job.store.materialize(collect.merge_bars(stored, newest))
+
+
+def candles_step(job: Job, period: str = "24h") -> None:
+    """Upsert the newest bars by (marketID, timeOpen), record rejects.
+
+    Only the months touched are rewritten (dynamic partition overwrite).
+    """
+    bars = collect.candle_bars(job.responses("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
+    newest = job.store.materialize(collect.newest_bars(bars).drop("pos"))
+    merged = job.store.materialize(collect.merge_bars(_stored_bars_of(job, newest), newest))
     job.store.overwrite_partitions("candles", merged)
     job.reject_payloads("candles")
 
 
+def sync_candles(spark: SparkSession, landed_dir: str, store_dir: str, period: str = "24h") -> DataFrame:
+    """Upsert bars of accepted candle responses; the newest response wins."""
+    with Job(spark, landed_dir, store_dir) as job:
+        candles_step(job, period)
+        return job.store.read("candles")
+
+
 def insert_ignore_candles(spark: SparkSession, landed_dir: str, store_dir: str, period: str = "24h") -> DataFrame:
-    """Add bars with new keys only; a stored bar wins, then the earliest response."""
-    job = Job(spark, landed_dir, store_dir)
-    bars = collect.candle_bars(job.payloads("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
-    stored = job.store.read("candles")
-    new = keyed.insert_ignore(stored, bars, ["marketID", "timeOpen"], ["fetched_at", "payload_id", "pos"])
-    job.store.append("candles", job.store.materialize(new.drop("pos")))
-    return job.store.read("candles")
+    """Add bars with new keys only; a stored bar wins, then the earliest response.
+
+    The key check reads only the stored months the bars touch.
+    """
+    with Job(spark, landed_dir, store_dir) as job:
+        bars = job.store.materialize(
+            collect.candle_bars(job.responses("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
+        )
+        stored = _stored_bars_of(job, bars)
+        new = keyed.insert_ignore(stored, bars, ["marketID", "timeOpen"], ["fetched_at", "payload_id", "pos"])
+        job.store.append("candles", job.store.materialize(new.drop("pos")))
+        return job.store.read("candles")
 
 
 def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Rewrite books keeping every exactly repeated level once."""
+    """Rewrite books keeping every exactly repeated level once.
+
+    A repeated level shares its snapshot day with its copy, so only the days
+    that hold a repeat are rewritten (dynamic partition overwrite); every
+    other day stays untouched.
+    """
     store = Tables(spark, store_dir)
-    unique = store.materialize(store.read("books").distinct())
-    store.overwrite("books", unique)
+    books = store.read_on_disk("books").select(*schemas.BOOKS.names, schemas.BOOKS_PARTITION)
+    repeated = (
+        books.groupBy(*books.columns).count().where(F.col("count") > 1).select(schemas.BOOKS_PARTITION).distinct()
+    )
+    days = _values(repeated, schemas.BOOKS_PARTITION)
+    if days:
+        affected = books.where(F.col(schemas.BOOKS_PARTITION).isin(days)).distinct()
+        store.overwrite_partitions("books", store.materialize(affected.select(*schemas.BOOKS.names)))
     return store.read("books")
 
 
 # --- the collection pass ------------------------------------------------------------
 
 
-def ingest_batch(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
-    """One pass over all landed responses, dimensions before facts.
-
-    Exchanges, then markets and their config, then book snapshots and
-    candles; every refused payload lands in ``rejects``. Returns candles.
-    """
-    job = Job(spark, landed_dir, store_dir)
-    collection_pass(job)
-    return job.store.read("candles")
-
-
 def collection_pass(job: Job) -> None:
     """Exchanges, markets and config, books, candles: each step sees the
     tables the earlier ones wrote."""
@@ -238,6 +276,17 @@ def collection_pass(job: Job) -> None:
     candles_step(job)
 
 
+def ingest_batch(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
+    """One pass over all landed responses, dimensions before facts.
+
+    Exchanges, then markets and their config, then book snapshots and
+    candles; every refused payload lands in ``rejects``. Returns candles.
+    """
+    with Job(spark, landed_dir, store_dir) as job:
+        collection_pass(job)
+        return job.store.read("candles")
+
+
 def rebuild_tables(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
     """Rebuild an empty store from the kept runs and payloads; return markets."""
     ingest_batch(spark, landed_dir, store_dir)

@@ -145,7 +145,7 @@ def stamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response the ingest refuses, with its reason."""
     t = Tables(spark, tables_dir)
-    return collect.payload_rejects(t.read_payloads(), t.read("exchanges"), t.read("markets"))
+    return collect.payload_rejects(pl.decode(t.read_payloads()), t.read("exchanges"), t.read("markets"))
 
 
 def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     element) and how many responses carried the key.
     """
     t = Tables(spark, tables_dir)
-    bars = collect.candle_bars(t.read_payloads(), t.read("exchanges"), t.read("markets"))
+    bars = collect.candle_bars(pl.candle_responses(t.read_payloads()), t.read("exchanges"), t.read("markets"))
     value_cols = ["timeClose", "baseVolume", "quoteVolume", "high", "low", "open", "close"]
     final = bars.groupBy("marketID", "timeOpen").agg(
         F.max(F.struct("fetched_at", "payload_id", "pos", F.struct(*value_cols).alias("v"))).alias("_f"),
@@ -180,13 +180,13 @@ def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delisted_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored markets that their exchange's latest accepted config no longer lists."""
     t = Tables(spark, tables_dir)
-    payloads = t.read_payloads()
+    configs = pl.config_responses(t.read_payloads())
     ex = t.read("exchanges").select(F.col("name").alias("exchange"), F.col("ID").alias("exchangeID"))
-    responses = pl.config_responses(payloads).join(ex, "exchange", "inner")
+    responses = configs.join(ex, "exchange", "inner")
     latest = responses.groupBy("exchangeID", "exchange").agg(
         F.max(F.struct("fetched_at", "payload_id")).alias("_l")
     ).select("exchangeID", "exchange", F.col("_l.payload_id").alias("latest_id"))
-    listings = collect.config_listings(payloads, t.read("exchanges")).where(F.col("resolved"))
+    listings = collect.config_listings(configs, t.read("exchanges")).where(F.col("resolved"))
     in_latest = listings.join(
         latest.select(F.col("latest_id").alias("payload_id")), "payload_id", "left_semi"
     ).select(*collect.MARKET_KEY).distinct()
@@ -205,7 +205,7 @@ def config_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     per market over config listings, a small dimension-sized set.
     """
     t = Tables(spark, tables_dir)
-    listings = collect.config_listings(t.read_payloads(), t.read("exchanges")).where(F.col("resolved"))
+    listings = collect.config_listings(pl.config_responses(t.read_payloads()), t.read("exchanges")).where(F.col("resolved"))
     matched = collect.match_markets(listings, t.read("markets")).where(F.col("marketID").isNotNull())
     rows = matched.select(
         "marketID", "fetched_at", "payload_id", "pos", "lotsize", "ratestep", F.lit(1).alias("_src")

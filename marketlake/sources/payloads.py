@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions import body_error, every_element_has, has_path, parse_body
+from marketlake.functions import body_error, has_path, parse_body
 
 # Required keys per endpoint, in the order they are checked. Each entry is
 # (container path or None for the top level, key path, reported key name).
@@ -35,16 +35,61 @@ _CANDLE_KEYS = [(None, f"$.{name}", name) for name in schemas.CANDLE_ARRAYS]
 RAGGED = "All arrays must be of the same length"
 
 
-def _key_error(v: Column, checks) -> Column:
+def _bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once, however often ``fn`` uses it."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _first_missing(checks, has) -> Column:
+    """The message of the first check whose key ``has`` reports missing, else NULL."""
     expr = None
+    for path, key in checks:
+        msg = F.lit(f"{key} key not found")
+        expr = F.when(~has(path), msg) if expr is None else expr.when(~has(path), msg)
+    return expr
+
+
+def _container_error(v: Column, container: str, checks) -> Column:
+    """First key missing from a list's elements (or from a non-list value).
+
+    The container and its element list are extracted once and bound, so
+    every key check of the container walks the same converted list.
+    """
+
+    def with_value(obj: Column) -> Column:
+        def with_list(items: Column) -> Column:
+            def has(path: str) -> Column:
+                return F.when(
+                    items.isNotNull(),
+                    F.forall(items, lambda e: F.coalesce(has_path(e, path), F.lit(False))),
+                ).otherwise(F.coalesce(has_path(obj, path), F.lit(False)))
+
+            return _first_missing(checks, has)
+
+        return _bind(F.try_variant_get(obj, "$", "array<variant>"), with_list)
+
+    return _bind(F.try_variant_get(v, container, "variant"), with_value)
+
+
+def _key_error(v: Column, checks) -> Column:
+    """First missing key over ordered (container, path, key) checks.
+
+    Consecutive checks on one container are evaluated together; ``coalesce``
+    stops at the first group that reports a missing key.
+    """
+    groups: list[tuple[str | None, list]] = []
     for container, path, key in checks:
+        if groups and groups[-1][0] == container:
+            groups[-1][1].append((path, key))
+        else:
+            groups.append((container, [(path, key)]))
+    parts = []
+    for container, group in groups:
         if container is None:
-            ok = F.coalesce(has_path(v, path), F.lit(False))
+            parts.append(_first_missing(group, lambda path: F.coalesce(has_path(v, path), F.lit(False))))
         else:
-            ok = every_element_has(F.try_variant_get(v, container, "variant"), path)
-        msg = F.lit(f"{key} key not found")
-        expr = F.when(~ok, msg) if expr is None else expr.when(~ok, msg)
-    return expr
+            parts.append(_container_error(v, container, group))
+    return parts[0] if len(parts) == 1 else F.coalesce(*parts)
 
 
 def _candle_lengths_differ(v: Column) -> Column:
@@ -115,11 +160,6 @@ def validate_keys(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(payloads: DataFrame, endpoint: str, typed: dict) -> DataFrame:
-    rows = payloads.where(F.col("endpoint") == endpoint)
-    return decode(rows, typed).where(F.col("error").isNull())
-
-
 def _asset_list(v: Column) -> Column:
     assets = F.try_variant_get(v, "$.assets", f"array<{schemas.ASSET_ELEMENT}>")
     return F.transform(
@@ -132,54 +172,70 @@ def _asset_list(v: Column) -> Column:
     )
 
 
-def config_responses(payloads: DataFrame) -> DataFrame:
-    """Accepted config responses, one row per payload_id, with typed lists.
+def _candle_bars(v: Column) -> Column:
+    arrays = [
+        F.try_variant_get(v, f"$.{name}", "array<bigint>").alias(name)
+        for name in schemas.CANDLE_ARRAYS
+    ]
+    return F.arrays_zip(*arrays)
 
-    ``assets`` is ``array<struct<id, symbol, conversionFactor>>`` and
-    ``markets`` the listed markets; a list given as a JSON object yields NULL.
-    """
-    typed = {
+
+# Typed extraction per endpoint: output name -> function of the parsed body.
+# Config lists given as JSON objects yield NULL; candle arrays are zipped into
+# one struct per index, fields named after the arrays.
+TYPED = {
+    "config": {
         "assets": _asset_list,
         "markets": lambda v: F.try_variant_get(v, "$.markets", f"array<{schemas.MARKET_ELEMENT}>"),
-    }
-    return (
-        _accepted(payloads, "config", typed)
-        .select("payload_id", "run_id", "exchange", "fetched_at", "assets", "markets")
-        .dropDuplicates(["payload_id"])
-    )
+    },
+    "orderbook": {
+        "orders": lambda v: F.try_variant_get(v, "$.orders", f"array<{schemas.ORDER_ELEMENT}>"),
+    },
+    "candles": {"bars": _candle_bars},
+}
 
+_RESPONSE_COLUMNS = {
+    "config": ["payload_id", "run_id", "exchange", "fetched_at", "assets", "markets"],
+    "orderbook": ["payload_id", "run_id", "exchange", "base", "quote", "fetched_at", "orders"],
+    "candles": ["payload_id", "run_id", "exchange", "base", "quote", "period", "fetched_at", "bars"],
+}
 
-def orderbook_responses(payloads: DataFrame) -> DataFrame:
-    """Accepted order-book responses, one row per payload_id, ``orders`` typed."""
-    typed = {"orders": lambda v: F.try_variant_get(v, "$.orders", f"array<{schemas.ORDER_ELEMENT}>")}
-    return (
-        _accepted(payloads, "orderbook", typed)
-        .select("payload_id", "run_id", "exchange", "base", "quote", "fetched_at", "orders")
-        .dropDuplicates(["payload_id"])
-    )
 
+def decode_endpoint(payloads: DataFrame, endpoint: str) -> DataFrame:
+    """Rows of one endpoint with their errors and typed fields; the body is dropped.
 
-def candle_responses(payloads: DataFrame) -> DataFrame:
-    """Accepted candle responses of any period, one row per payload_id.
-
-    The eight arrays are zipped into ``bars``: one struct per index, fields
-    named after the arrays.
+    This is everything both the accepted responses and the rejects need, so
+    a job can parse each body once and feed both from the result.
     """
+    rows = payloads.where(F.col("endpoint") == endpoint)
+    return decode(rows, TYPED[endpoint]).drop("body")
 
-    def bars(v: Column) -> Column:
-        arrays = [
-            F.try_variant_get(v, f"$.{name}", "array<bigint>").alias(name)
-            for name in schemas.CANDLE_ARRAYS
-        ]
-        return F.arrays_zip(*arrays)
 
+def accepted(decoded: DataFrame, endpoint: str) -> DataFrame:
+    """Accepted responses of one endpoint, one row per payload_id, typed."""
     return (
-        _accepted(payloads, "candles", {"bars": bars})
-        .select("payload_id", "run_id", "exchange", "base", "quote", "period", "fetched_at", "bars")
+        decoded.where(F.col("error").isNull())
+        .select(*_RESPONSE_COLUMNS[endpoint])
         .dropDuplicates(["payload_id"])
     )
 
 
+def config_responses(payloads: DataFrame) -> DataFrame:
+    """Accepted config responses: ``assets`` as (id, symbol, conversionFactor)
+    structs and the listed ``markets``, one row per payload_id."""
+    return accepted(decode_endpoint(payloads, "config"), "config")
+
+
+def orderbook_responses(payloads: DataFrame) -> DataFrame:
+    """Accepted order-book responses, one row per payload_id, ``orders`` typed."""
+    return accepted(decode_endpoint(payloads, "orderbook"), "orderbook")
+
+
+def candle_responses(payloads: DataFrame) -> DataFrame:
+    """Accepted candle responses of any period, one row per payload_id, ``bars`` zipped."""
+    return accepted(decode_endpoint(payloads, "candles"), "candles")
+
+
 def dedupe_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct response: the landing with the smallest payload_id.
 

@@ -41,7 +41,8 @@ def ingest_stream(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            collection_pass(Job(spark, None, store_dir, payloads=batch, runs=runs))
+            with Job(spark, None, store_dir, payloads=batch, runs=runs) as job:
+                collection_pass(job)
         finally:
             batch.unpersist()
 
