@@ -266,6 +266,27 @@ SELECT r.marketID, r.TimeStamp, r.buy_units, r.sell_units, (r.buy_units + r.sell
 FROM rows r ASOF LEFT JOIN ok ON ok.asset = r.root AND r.TimeStamp >= ok.time
 """
 
+DAILY_BOOK_DEPTH_USD_SQL = f"""
+WITH d AS ({BOOK_DEPTH_USD_SQL})
+SELECT {_day('d.TimeStamp')} AS day, d.marketID, e.name AS exchange, m.name AS market,
+       count(*) AS snapshots, count(d.depth_usd) AS priced_snapshots, avg(d.depth_usd) AS avg_depth_usd
+FROM d LEFT JOIN markets m ON m.ID = d.marketID LEFT JOIN exchanges e ON e.ID = m.exchangeID
+GROUP BY ALL
+"""
+
+CANDLE_GAPS_SQL = f"""
+WITH bars AS (SELECT marketID, {_day('timeOpen')} AS day FROM candles),
+spans AS (SELECT marketID, min(day) AS d0, max(day) AS d1 FROM bars GROUP BY marketID),
+expected AS (
+  SELECT marketID, unnest(generate_series(d0::TIMESTAMP, d1::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM spans
+)
+SELECT x.marketID, e.name AS exchange, m.name AS market, x.day
+FROM expected x
+LEFT JOIN markets m ON m.ID = x.marketID
+LEFT JOIN exchanges e ON e.ID = m.exchangeID
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.marketID = x.marketID AND b.day = x.day)
+"""
+
 ATTACH_VALUE_SQL = f"""
 WITH {_PRICES},
 cf AS (
@@ -382,6 +403,8 @@ ALL = {
     "daily_usd_volume_per_asset": DAILY_USD_VOLUME_PER_ASSET_SQL,
     "daily_quote_volume_usd": DAILY_QUOTE_VOLUME_USD_SQL,
     "book_depth_usd": BOOK_DEPTH_USD_SQL,
+    "daily_book_depth_usd": DAILY_BOOK_DEPTH_USD_SQL,
+    "candle_gaps": CANDLE_GAPS_SQL,
     "attach_value": ATTACH_VALUE_SQL,
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import asset_root, nan_to_null, to_units, utc_day, utc_midnight
 from marketlake.operators import views
-from marketlake.operators.asof import day_span, price_snapshot, scope_prices, usable
+from marketlake.operators.asof import day_span, price_per_asset, price_snapshot, scope_prices, usable
 from marketlake.sources.tables import Tables
 
 
@@ -159,8 +159,6 @@ def book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
             to_units("_sell", "_f").alias("sell_units"),
         )
     )
-    from marketlake.operators.asof import price_per_asset
-
     priced = price_per_asset(rows, "TimeStamp", "root", t.read("asset_metrics"))
     return priced.select(
         "marketID", "TimeStamp", "buy_units", "sell_units",
@@ -168,6 +166,57 @@ def book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def daily_book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average USD depth of each market's order-book snapshots per UTC day.
+
+    Compares liquidity with traded volume on the daily report's grain. Built on
+    ``book_depth_usd``, so books are reduced to one row per snapshot before
+    anything else; the day grouping then runs on those rows with partial
+    aggregation, and the names come from the two small dimension tables.
+    ``snapshots`` counts the day's snapshots, ``priced_snapshots`` those with
+    a USD depth; ``avg_depth_usd`` averages the priced ones (NULL if none).
+    """
+    t = Tables(spark, tables_dir)
+    per_day = book_depth_usd(spark, tables_dir).groupBy(utc_day("TimeStamp").alias("day"), "marketID").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count("depth_usd").alias("priced_snapshots"),
+        F.avg("depth_usd").alias("avg_depth_usd"),
+    )
+    return _with_market_names(t, per_day).select(
+        "day", "marketID", "exchange", "market", "snapshots", "priced_snapshots", "avg_depth_usd"
+    )
+
+
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC days without a stored bar inside each market's span of bars.
+
+    The store keeps one bar period (24h), so every day between a market's
+    first and last stored bar should hold one; the missing days are
+    collection holes to refetch. Markets absent from ``markets`` are reported
+    too, with NULL names. The expected days are generated from each market's
+    two-value span (one row per market after partial aggregation) and
+    anti-joined with the bars on (market, day), so a market with a long
+    history spreads over many shuffle keys.
+    """
+    t = Tables(spark, tables_dir)
+    bars = t.read("candles").select("marketID", utc_day("timeOpen").alias("day"))
+    spans = bars.groupBy("marketID").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    expected = spans.select(
+        "marketID", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("day")
+    )
+    gaps = expected.join(bars, ["marketID", "day"], "left_anti")
+    return _with_market_names(t, gaps).select("marketID", "exchange", "market", "day")
+
+
+def _with_market_names(t: Tables, df: DataFrame) -> DataFrame:
+    """Add ``exchange`` and ``market`` names by ``marketID``; unknown IDs get NULL."""
+    m = t.read("markets").select(F.col("ID").alias("_mid"), F.col("name").alias("market"), "exchangeID")
+    e = t.read("exchanges").select(F.col("ID").alias("_eid"), F.col("name").alias("exchange"))
+    named = df.join(m, df["marketID"] == m["_mid"], "left")
+    return named.join(e, named["exchangeID"] == e["_eid"], "left")
+
+
 # Oracle for the flagship report, in DuckDB SQL over the tables registered as
 # views under their names. Days are UTC dates; NaN prices count as missing.
 DAILY_USD_VOLUME_SQL = """

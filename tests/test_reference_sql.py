@@ -44,6 +44,8 @@ JOBS = {
     "daily_usd_volume_per_asset": reports.daily_usd_volume_per_asset,
     "daily_quote_volume_usd": reports.daily_quote_volume_usd,
     "book_depth_usd": reports.book_depth_usd,
+    "daily_book_depth_usd": reports.daily_book_depth_usd,
+    "candle_gaps": reports.candle_gaps,
     "attach_value": reports.attach_value,
 }
 
