@@ -274,6 +274,18 @@ FROM d LEFT JOIN markets m ON m.ID = d.marketID LEFT JOIN exchanges e ON e.ID =
 GROUP BY ALL
 """
 
+BOOK_SPREAD_SQL = """
+WITH s AS (
+  SELECT marketID, TimeStamp,
+         max(rate) FILTER (WHERE side = 'buy') AS best_bid,
+         min(rate) FILTER (WHERE side = 'sell') AS best_ask
+  FROM books GROUP BY marketID, TimeStamp
+)
+SELECT *, CASE WHEN best_bid + best_ask = 0 THEN NULL
+               ELSE (best_ask - best_bid) * 10000.0 / ((best_bid + best_ask) / 2.0) END AS spread_bps
+FROM s
+"""
+
 CANDLE_GAPS_SQL = f"""
 WITH bars AS (SELECT marketID, {_day('timeOpen')} AS day FROM candles),
 spans AS (SELECT marketID, min(day) AS d0, max(day) AS d1 FROM bars GROUP BY marketID),
@@ -405,6 +417,7 @@ ALL = {
     "book_depth_usd": BOOK_DEPTH_USD_SQL,
     "daily_book_depth_usd": DAILY_BOOK_DEPTH_USD_SQL,
     "candle_gaps": CANDLE_GAPS_SQL,
+    "book_spread": BOOK_SPREAD_SQL,
     "attach_value": ATTACH_VALUE_SQL,
 }
 

@@ -188,6 +188,26 @@ def daily_book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def book_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best bid, best ask and their spread in basis points per stored snapshot.
+
+    Rates stay in atoms; the spread is relative to the mid rate, so it needs
+    no conversion. A snapshot with one side empty has NULL spread, and a
+    crossed book (bid at or above ask) keeps its negative or zero spread.
+    The max/min aggregation is keyed by snapshot and runs partially before
+    the shuffle, so only one row per snapshot and task crosses the network.
+    """
+    books = Tables(spark, tables_dir).read("books")
+    snaps = books.groupBy("marketID", "TimeStamp").agg(
+        F.max(F.when(F.col("side") == "buy", F.col("rate"))).alias("best_bid"),
+        F.min(F.when(F.col("side") == "sell", F.col("rate"))).alias("best_ask"),
+    )
+    mid = (F.col("best_bid") + F.col("best_ask")) / F.lit(2.0)
+    return snaps.withColumn(
+        "spread_bps", F.try_divide((F.col("best_ask") - F.col("best_bid")) * F.lit(10000.0), mid)
+    )
+
+
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC days without a stored bar inside each market's span of bars.
 

@@ -14,6 +14,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [reports.daily_usd_volume, reports.daily_usd_volume_per_asset, reports.book_depth_usd,
+     reports.daily_book_depth_usd, reports.book_spread, reports.candle_gaps,
      payloads.book_levels, store.latest_books, store.candle_revisions, payloads.run_summary],
 )
 def test_no_python_udf_or_cartesian(spark, data_root, job):

@@ -46,6 +46,7 @@ JOBS = {
     "book_depth_usd": reports.book_depth_usd,
     "daily_book_depth_usd": reports.daily_book_depth_usd,
     "candle_gaps": reports.candle_gaps,
+    "book_spread": reports.book_spread,
     "attach_value": reports.attach_value,
 }
 

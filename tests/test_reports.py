@@ -1,10 +1,12 @@
-"""Daily book depth and candle gaps against brute force on small built stores."""
+"""Daily book depth, candle gaps and book spread against brute force on small built stores."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from marketlake import schemas
 from marketlake.plans import reports
 from marketlake.sources.tables import Tables
@@ -116,3 +118,31 @@ def test_daily_book_depth_equals_brute_force(spark, scratch):
         else:
             assert r.avg_depth_usd is None
     assert got[(dt.date(2025, 1, 1), 11)].exchange == "ex.two"
+
+
+def test_book_spread_equals_brute_force(spark, scratch):
+    snaps = {
+        (1, _ts(2025, 1, 1, 6)): [("buy", 98, 5), ("buy", 99, 1), ("sell", 101, 2), ("sell", 101, 2)],
+        (1, _ts(2025, 1, 1, 7)): [("buy", 99, 1)],                       # no asks
+        (2, _ts(2025, 1, 1, 6)): [("sell", 50, 1)],                      # no bids
+        (2, _ts(2025, 1, 1, 7)): [("buy", 60, 1), ("sell", 55, 1)],      # crossed
+        (3, _ts(2025, 1, 1, 6)): [("buy", 0, 1), ("sell", 0, 1)],        # zero mid
+    }
+    rows = [{"marketID": m, "TimeStamp": ts, "side": side, "rate": rate, "qty": qty}
+            for (m, ts), levels in snaps.items() for side, rate, qty in levels]
+    _write(spark, scratch, "books", rows)
+
+    spread = reports.book_spread(spark, scratch).withColumn("t", F.unix_seconds("TimeStamp"))
+    got = {(r.marketID, r.t): r for r in spread.collect()}
+    assert len(got) == len(snaps)
+    for (market, ts), levels in snaps.items():
+        key = (market, int(ts.timestamp()))
+        bids = [rate for side, rate, _ in levels if side == "buy"]
+        asks = [rate for side, rate, _ in levels if side == "sell"]
+        bid, ask = (max(bids) if bids else None), (min(asks) if asks else None)
+        r = got[key]
+        assert (r.best_bid, r.best_ask) == (bid, ask)
+        if bid is None or ask is None or bid + ask == 0:
+            assert r.spread_bps is None
+        else:
+            assert abs(r.spread_bps - (ask - bid) * 10000.0 / ((bid + ask) / 2)) < 1e-9
