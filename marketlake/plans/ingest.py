@@ -169,18 +169,25 @@ def upsert_config(spark: SparkSession, landed_dir: str, store_dir: str) -> DataF
 # --- facts ------------------------------------------------------------------------
 
 
-def books_step(job: Job) -> DataFrame:
-    """Append new snapshots; returns the appended levels.
+def books_step(job: Job, keep_appended: bool = False) -> DataFrame | None:
+    """Append new snapshots; with ``keep_appended``, return the appended levels.
 
     Only the snapshot days touched are read back for the duplicate check
-    (partition pruning on ``snapshot_day``).
+    (partition pruning on ``snapshot_day``). The append may read the table
+    it appends to, since the file list is fixed when the write is planned.
+    Returning the levels needs a checkpoint first: evaluated after the
+    append, the duplicate check would find them stored and return nothing.
     """
     levels = job.store.materialize(
         collect.snapshot_levels(job.responses("orderbook"), job.store.read("exchanges"), job.store.read("markets"))
     )
     days = _values(levels.select(utc_day("TimeStamp").alias("d")), "d")
     stored = job.store.read_on_disk("books").where(F.col(schemas.BOOKS_PARTITION).isin(days))
-    new = job.store.materialize(collect.new_snapshots(levels, stored))
+    new = collect.new_snapshots(levels, stored)
+    if not keep_appended:
+        job.store.append("books", new)
+        return None
+    new = job.store.materialize(new)
     job.store.append("books", new)
     return new
 
@@ -188,7 +195,7 @@ def books_step(job: Job) -> DataFrame:
 def append_snapshot(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
     """Append the levels of new book snapshots and return exactly those levels."""
     with Job(spark, landed_dir, store_dir) as job:
-        return books_step(job)
+        return books_step(job, keep_appended=True)
 
 
 def snapshot_books(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
