@@ -166,7 +166,6 @@ def book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
 def daily_book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average USD depth of each market's order-book snapshots per UTC day.
 
@@ -192,8 +191,9 @@ def book_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best bid, best ask and their spread in basis points per stored snapshot.
 
     Rates stay in atoms; the spread is relative to the mid rate, so it needs
-    no conversion. A snapshot with one side empty has NULL spread, and a
-    crossed book (bid at or above ask) keeps its negative or zero spread.
+    no conversion. A snapshot with one side empty, or a zero mid rate, has
+    NULL spread; a crossed book (bid at or above ask) keeps its negative or
+    zero spread.
     The max/min aggregation is keyed by snapshot and runs partially before
     the shuffle, so only one row per snapshot and task crosses the network.
     """
