@@ -137,14 +137,17 @@ def book_depth_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored snapshot: buy and sell depth in base units and total depth in USD.
 
     Exactly repeated levels count once. Books are the largest table: they are
-    de-duplicated and summed per snapshot first (partial aggregation, keyed
-    by market and time so a hot market spreads over its snapshots), and only
-    the per-snapshot rows meet the dimensions and prices.
+    de-duplicated and summed per snapshot first, and only the per-snapshot
+    rows meet the dimensions and prices. Books are clustered once by
+    (marketID, TimeStamp); a repeated level shares its snapshot, so that one
+    shuffle serves both the de-duplication and the per-snapshot sum, and a
+    hot market still spreads over its snapshots.
     """
     t = Tables(spark, tables_dir)
     mk = t.read("markets").select(F.col("ID").alias("_mid"), asset_root("base").alias("root"))
-    levels = t.read("books").distinct()
-    levels = levels.join(mk, levels["marketID"] == mk["_mid"], "left_semi")
+    books = t.read("books")
+    known = books.join(mk, books["marketID"] == mk["_mid"], "left_semi")
+    levels = known.repartition("marketID", "TimeStamp").distinct()
     snaps = levels.groupBy("marketID", "TimeStamp").agg(
         F.coalesce(F.sum(F.when(F.col("side") == "buy", F.col("qty"))), F.lit(0)).alias("_buy"),
         F.coalesce(F.sum(F.when(F.col("side") == "sell", F.col("qty"))), F.lit(0)).alias("_sell"),
