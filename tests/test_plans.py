@@ -39,3 +39,14 @@ def test_scan_prunes_columns_and_pushes_filter(spark, data_root):
     assert "GreaterThan(baseVolume,0)" in pushed
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "quoteVolume" not in scan and "timeClose" not in scan
+
+
+def test_book_depth_shuffles_books_once(spark, data_root):
+    # A repeated level shares its snapshot, so one exchange on (marketID,
+    # TimeStamp) serves both the de-duplication and the per-snapshot sum.
+    plan = _plan(reports.book_depth_usd(spark, f"{data_root}/sf0.001"))
+    book_exchanges = [
+        line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "TimeStamp" in line
+    ]
+    assert len(book_exchanges) == 1
+    assert "qty" not in book_exchanges[0]
