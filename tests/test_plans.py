@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import payloads, reports, store
+from marketlake.operators import collect
+from marketlake.plans import ingest, payloads, reports, store
+from marketlake.sources.tables import create_tables
 
 
 def _plan(df) -> str:
@@ -50,3 +52,17 @@ def test_book_depth_shuffles_books_once(spark, data_root):
     ]
     assert len(book_exchanges) == 1
     assert "qty" not in book_exchanges[0]
+
+
+def test_rejects_read_the_cached_decode(spark, data_root, scratch):
+    # Within a pass each endpoint's bodies are parsed once: the rejects of an
+    # endpoint scan the persisted decode instead of parsing bodies again.
+    create_tables(spark, scratch).collect()
+    with ingest.Job(spark, f"{data_root}/sf0.001", scratch) as job:
+        job.decoded("config").count()
+        rows = collect.payload_rejects(
+            job.decoded("config"), job.store.read("exchanges"), job.store.read("markets")
+        )
+        top = _plan(rows).split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in top
+    assert "parseJson" not in top
