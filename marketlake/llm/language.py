@@ -176,6 +176,11 @@ def of_documents() -> Evidence:
     return Evidence(F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents, all columns kept, whose language is accepted."""
+    return identify(docs, of_documents()).where("identified.accepted").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document and whether it is accepted."""
     return identify(read_documents(spark, tables_dir), of_documents()).select(
