@@ -172,16 +172,18 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` as ``row, text, spans``: the byte ranges to remove from each text.
+    """Rows of ``docs`` as ``text, rest, spans``: the byte ranges to remove from each text.
 
+    ``rest`` is a struct of the other columns.
     ``spans`` lists ``start`` and ``end`` of maximal runs in ascending order. A
     null text is empty; texts under ``length`` bytes have no spans. Rows
     repeated in full count as separate places. Rows may share ids, though an id
     on very many rows would slow one task. An empty table gives no rows.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    texts = docs.select(key.alias("id"), F.xxhash64(text_col).alias("version"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct("*").alias("row"))
-    slim = texts.select("id", "text")
+    # Both joins below take these very columns, so Spark shuffles the texts once and reads them twice.
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"), F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("rest"))
+    version = F.xxhash64("text").alias("version")
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +191,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                 rows, _, _, anchors = segments(*text_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(rows)), pa.array(anchors.astype(np.int64))], names=["id", "anchor"])
 
-    named = slim.mapInArrow(name_anchors, "id long, anchor long")
+    named = texts.select("id", "text").mapInArrow(name_anchors, "id long, anchor long")
     often = named.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = named.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
@@ -207,7 +209,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                 own = [part.column(c).take(pa.array(rows)) for c in ("id", "version")]
                 yield pa.RecordBatch.from_arrays([*own, pa.array(starts - bounds[rows]), pa.array(anchors), pa.array(pieces, pa.binary())], names=["id", "version", "start", "anchor", "piece"])
 
-    pieces = texts.join(wanted, "id").select("id", "version", "text", "anchors").mapInArrow(cut, "id long, version long, start long, anchor long, piece binary")
+    pieces = texts.join(wanted, "id").select("id", version, "text", "rest", "anchors").mapInArrow(cut, "id long, version long, start long, anchor long, piece binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search blocks of whole anchors; rows come ordered by anchor."""
@@ -241,10 +243,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
         "id", F.struct("version", "start", "runs").alias("place")
     )
     spans = placed.groupBy("id").agg(F.collect_set("place").alias("places"))
-    ranges = F.flatten(F.transform(F.filter(F.coalesce("places", F.array()), lambda p: p["version"] == F.col("version")), lambda p: F.transform(
+    ranges = F.flatten(F.transform(F.filter(F.coalesce("places", F.array()), lambda p: p["version"] == F.xxhash64("text")), lambda p: F.transform(
         p["runs"], lambda r: F.struct((p["start"] + r["from"]).alias("start"), (p["start"] + r["to"]).alias("end"))
     )))
-    return texts.join(spans, "id", "left").select("row", "text", F.array_sort(ranges).alias("spans"))
+    return texts.join(spans, "id", "left").select("text", "rest", F.array_sort(ranges).alias("spans"))
 
 
 def merge(spans: list[dict]) -> list[tuple[int, int]]:
@@ -271,26 +273,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_kept(t.encode(), merge(s)).decode(errors="ignore") for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "kept"])
+            texts = [t and _kept(t.encode(), merge(s)).decode(errors="ignore") for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("rest")], names=["text", "rest"])
 
     found = find_repeats(docs, length)
-    rows = found.mapInArrow(cut, f"row {found.schema['row'].dataType.simpleString()}, kept string")
-    new = {"text": F.when(F.col("row.text").isNotNull(), F.col("kept")), "n_chars": F.when(F.col("row.text").isNotNull(), F.length("kept")).otherwise(F.col("row.n_chars"))}
-    return rows.select(*(new[c].cast(t).alias(c) if c in new else F.col("row")[c].alias(c) for c, t in docs.dtypes))
+    rows = found.mapInArrow(cut, f"text string, rest {found.schema['rest'].dataType.simpleString()}")
+    new = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.col("rest")["n_chars"])}
+    return rows.select(*((new[c] if c in new else F.col("rest")[c]).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def deduplicate_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats, and a digest of what is left."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.encode() for t in batch.column("text").to_pylist()]
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
             spans = [merge(s) for s in batch.column("spans").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_bytes": [len(t) for t in texts], "n_removed": [sum(b - a for a, b in s) for s in spans],
                 "n_spans": [len(s) for s in spans], "kept_sha256": [hashlib.sha256(_kept(t, s)).hexdigest() for t, s in zip(texts, spans, strict=True)],
             })
 
-    return find_repeats(read_documents(spark, tables_dir)).select("row.doc_id", "text", "spans").mapInArrow(
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return find_repeats(docs).select("rest.doc_id", "text", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
