@@ -19,6 +19,7 @@ all places of such a string meet in one task without moving the whole corpus:
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +100,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     for i in range(known):
         key = (key << 8) | np.roll(data, -i)
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if known >= depth:
             return order
         ranks = np.empty(n, np.int64)
@@ -214,26 +215,29 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search blocks of whole anchors; rows come ordered by anchor."""
         waiting: list[tuple[int, bytes, int]] = []
+        alone: list[tuple[int, bytes, int]] = []
         size = 0
 
         def result() -> pa.RecordBatch:
-            found = repeated_windows([p for _, p, _ in waiting], np.array([n for _, _, n in waiting]), length)
-            hit = [i for i, starts in enumerate(found) if len(starts)]
-            runs = [[{"from": a, "to": b} for a, b in _runs(found[i], length)] for i in hit]
+            found = repeated_windows([p for _, p, _ in waiting], np.array([n for _, _, n in waiting]), length) if waiting else []
+            hits = [(row, _runs(starts, length)) for row, starts in zip(waiting, found, strict=True) if len(starts)]
+            # The only text at its anchor, seen more than once, repeats from end to end.
+            hits += [(row, [(0, len(row[1]))]) for row in alone]
+            runs = [[{"from": a, "to": b} for a, b in own] for _, own in hits]
             return pa.RecordBatch.from_arrays(
-                [pa.array([waiting[i][0] for i in hit], pa.int64()), pa.array([waiting[i][1] for i in hit], pa.binary()), pa.array(runs, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))],
+                [pa.array([row[0] for row, _ in hits], pa.int64()), pa.array([row[1] for row, _ in hits], pa.binary()), pa.array(runs, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))],
                 names=["anchor", "piece", "runs"],
             )
 
-        for batch in batches:
-            for anchor, piece, n in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "n")), strict=True):
-                if size > BLOCK_BYTES and anchor != waiting[-1][0]:
-                    yield result()
-                    waiting, size = [], 0
-                waiting.append((anchor, piece, n))
-                size += len(piece)
-        if waiting:
-            yield result()
+        rows = ((*row,) for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("anchor", "piece", "n")), strict=True))
+        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
+            own = list(group)
+            (alone if len(own) == 1 and own[0][2] > 1 else waiting).extend(own)
+            size += sum(len(piece) for _, piece, _ in own)
+            if size > BLOCK_BYTES:
+                yield result()
+                waiting, alone, size = [], [], 0
+        yield result()
 
     counted = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"))
     found = counted.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, piece binary, runs array<struct<from: long, to: long>>").select(
