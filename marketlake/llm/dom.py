@@ -21,7 +21,7 @@ ENDS = {
 SCOPE = frozenset("ul ol dl table body html article section div nav aside footer header main form".split())
 
 TAGS = ("p", "h1 h2 h3 h4 h5 h6", "article main", "nav", "header", "footer", "aside", "form fieldset button", "ul ol dl", "li dt dd", "section", "div", "table tr td th", "blockquote pre")
-# Words in class, id and role attributes that hint at what a part of a page is.
+# Words in an element's name, class, id and role that hint at what a part of a page is.
 ATTRIBUTE_WORDS = (
     r"nav|menu|breadcrumb", r"head(er)?\b|masthead|topbar|logo", r"foot", r"side|widget|aside", r"comment|respon|discuss|repl(y|ies)", r"\bads?\b|advert|sponsor|promo|banner",
     r"cookie|consent|notice|gdpr|alert|modal|popup", r"form|subscri|newsletter|search|login", r"share|social|related|recommend|\btags?\b", r"article|content|post|entry|story|main|body|text",
@@ -117,7 +117,7 @@ def hints(attributes: str) -> np.ndarray:
 
 
 def features(page: Page) -> np.ndarray:
-    """One row per element: hints of its own and its ancestors' attributes, its
+    """One row per element: hints of its own and its ancestors' names, its
     kind, and the size, density, depth and siblings of its subtree."""
     n = len(page.tag)
     own = np.zeros((n, 4))  # characters, characters in links, runs of text, sentence marks
@@ -126,7 +126,7 @@ def features(page: Page) -> np.ndarray:
     for node, size in page.links.items():
         own[node, 1] += size
     depth, siblings, place, above = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros((n, len(_HINTS)))
-    marks = np.array([hints(a) for a in page.attributes])
+    marks = np.array([hints(f"{t} {a}") for t, a in zip(page.tag, page.attributes, strict=True)])
     before, seen = np.zeros(n), 0.0
     starts = own[:, 0].copy()
     for i in range(1, n):

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.dom import Page, features
 
 SAMPLE_PAGES = 300
-LAYOUTS_PER_PAGE = 2
+# Training pages laid out from their texts, however few pages there are.
+LAYOUTS = 1500
 TREES, DEPTH = 20, 4
 
 # Names under which sites keep their parts, for the laid-out training pages.
@@ -67,12 +68,13 @@ def lay_out(texts: list[str], draw: random.Random) -> str:
         if kind == "form":
             return part(kind, f"<label>{short()}</label><input><button>{short()}</button>")
         if kind == "comments":
-            return part(kind, f"<h3>{short()}</h3>" + "".join(f'<div class="comment"><b>{short()}</b><p>{escaped()}</p></div>' for _ in range(draw.randint(1, 6))))
+            one = draw.choice(["<p>{1}</p>", "<div class='comment'><b>{0}</b><p>{1}</p></div>", "<li><b>{0}</b> {1}</li>"])
+            return part(kind, f"<h3>{short()}</h3>" * draw.randint(0, 1) + "".join(one.format(short(), escaped()) for _ in range(draw.randint(1, 6))))
         inner = short() if draw.random() < 0.5 else escaped()[:200]
         return part(kind, (f"<p>{inner}</p>" if draw.random() < 0.4 else inner) + (links(draw.randint(1, 5)) if draw.random() < 0.3 else ""))
 
     main = ' data-main=""'
-    body = [f"<h1{main}>{short()}</h1>"]
+    body = [f"<h1{main}>{short()}</h1>"] if draw.random() < 0.75 else []
     tiny = draw.random() < 0.2
     if tiny:
         body.append(f"<p{main}>{short()}</p>" * draw.randint(1, 2))
@@ -84,10 +86,10 @@ def lay_out(texts: list[str], draw: random.Random) -> str:
             body.append(f"<ul{main}>" + "".join(f"<li{main}>{short()}</li>" for _ in range(draw.randint(2, 5))) + "</ul>")
         if draw.random() < 0.1:
             body.append(f"<blockquote{main}>{escaped()}</blockquote>")
-    mixed = draw.random() < 0.35
+    mixed = draw.random() < 0.25
     if mixed:
         for kind in draw.sample(["advert", "share", "comments", "form", "notice"], draw.randint(1, 2)):
-            body.insert(len(body) if kind == "comments" else draw.randint(1, len(body)), aside(kind))
+            body.insert(len(body) if kind == "comments" else draw.randint(0, len(body)), aside(kind))
     above = [aside(k) for k in ("notice", "header", "menu", "advert", "sidebar", "form") if draw.random() < 0.5]
     below = [aside(k) for k in ("sidebar", "share", "comments", "advert", "form", "notice", "footer") if draw.random() < 0.5]
     middle = part("main", "".join(body), "" if mixed else main)
@@ -155,14 +157,13 @@ def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> tuple[list[Tree],
     """Train on the texts of ``sample_pages`` pages, chosen by a hash of all; None without text."""
     sample = pages.where("html is not null").orderBy(F.xxhash64("html")).limit(sample_pages).select("html").collect()
     rows, labels = [], []
-    for number, (html,) in enumerate(sample):
-        texts = [text for _, text in Page(html).blocks]
-        for turn in range(LAYOUTS_PER_PAGE if texts else 0):
-            page = Page(lay_out(texts, random.Random(number * LAYOUTS_PER_PAGE + turn)))
-            known = features(page)
-            shown = np.expm1(known[:, -11]) > 0.5
-            rows.append(known[shown])
-            labels.append(np.array(page.main)[shown])
+    sources = [texts for texts in ([text for _, text in Page(html).blocks] for html, in sample) if texts]
+    for number in range(LAYOUTS if sources else 0):
+        page = Page(lay_out(sources[number % len(sources)], random.Random(number)))
+        known = features(page)
+        shown = np.expm1(known[:, -11]) > 0.5
+        rows.append(known[shown])
+        labels.append(np.array(page.main)[shown])
     if not rows:
         return None
     table = zip(np.vstack(rows).tolist(), np.concatenate(labels).astype(float).tolist(), strict=True)
