@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.json import (
     body_error,
-    every_element_has,
     has_path,
     parse_body,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "body_error",
     "decode_side",
     "endpoint_url",
-    "every_element_has",
     "from_epoch_ms",
     "has_path",
     "nan_to_null",

@@ -12,32 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space, trimmed around a body before checking that the parsed value
-# spans all of it.
-_JSON_SPACE = " \t\n\r"
-_SCALAR = r"^(-?[0-9][0-9.eE+-]*|true|false|null)$"
+# Stands after the body in the list that is parsed.
+_END = "end of body"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; NULL for NULL or unparseable text."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL for NULL or for text that is not one JSON value.
 
-
-def _spans_whole_body(body: Column) -> Column:
-    """True when nothing but white space follows the first JSON value.
-
-    The variant parser stops after one complete value, so text such as
-    ``{"a":1} x`` would otherwise pass as valid.
+    The parser stops after one complete value and would pass ``{"a":1} x``. The
+    body is therefore parsed as the first of two elements of a list: text after
+    its value breaks the list or moves the second element. An object may repeat
+    a key (see ``session.use_utc``); the last value counts.
     """
-    t = F.btrim(body, F.lit(_JSON_SPACE))
-    first = F.substring(t, 1, 1)
-    last = F.right(t, F.lit(1))
-    return (
-        ((first == "{") & (last == "}"))
-        | ((first == "[") & (last == "]"))
-        | ((first == '"') & (last == '"') & (F.length(t) >= 2))
-        | (~first.isin("{", "[", '"') & t.rlike(_SCALAR))
-    )
+    def first(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))), first)[0]
 
 
 def body_error(status: Column, body: Column, variant: Column) -> Column:
@@ -46,10 +37,9 @@ def body_error(status: Column, body: Column, variant: Column) -> Column:
     'response error' for a missing or failing HTTP status, a missing body or
     invalid JSON; 'no data returned' for the JSON literal null.
     """
-    valid = variant.isNotNull() & _spans_whole_body(body)
     return (
         F.when(status.isNull() | (status >= 400), F.lit("response error"))
-        .when(body.isNull() | ~valid, F.lit("response error"))
+        .when(body.isNull() | variant.isNull(), F.lit("response error"))
         .when(F.is_variant_null(variant), F.lit("no data returned"))
     )
 
@@ -57,17 +47,3 @@ def body_error(status: Column, body: Column, variant: Column) -> Column:
 def has_path(variant: Column, path: str) -> Column:
     """True when the JSON path exists in the value (a JSON null counts)."""
     return F.try_variant_get(variant, path, "variant").isNotNull()
-
-
-def every_element_has(container: Column, path: str) -> Column:
-    """Key check on a JSON list or object.
-
-    A list passes when every element has the path (an empty list passes; a
-    non-object element lacks every key); any other value passes when it has
-    the path itself.
-    """
-    as_list = F.try_variant_get(container, "$", "array<variant>")
-    return F.when(
-        as_list.isNotNull(),
-        F.forall(as_list, lambda e: F.coalesce(has_path(e, path), F.lit(False))),
-    ).otherwise(F.coalesce(has_path(container, path), F.lit(False)))

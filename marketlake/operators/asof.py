@@ -215,7 +215,7 @@ def fill_daily_prices(metrics: DataFrame, last_day: dt.date, metric: str = "Pric
     nxt = F.lead("source_day").over(w)
     spans = daily.select(
         "asset", "source_day", "price",
-        F.coalesce(F.date_sub(nxt, 1), F.lit(last_day)).alias("_end"),
+        F.least(F.date_sub(nxt, 1), F.lit(last_day)).alias("_end"),
     ).where(F.col("source_day") <= F.lit(last_day))
     return spans.select(
         "asset",

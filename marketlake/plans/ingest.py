@@ -182,7 +182,7 @@ def books_step(job: Job, keep_appended: bool = False) -> DataFrame | None:
         collect.snapshot_levels(job.responses("orderbook"), job.store.read("exchanges"), job.store.read("markets"))
     )
     days = _values(levels.select(utc_day("TimeStamp").alias("d")), "d")
-    stored = job.store.read_on_disk("books").where(F.col(schemas.BOOKS_PARTITION).isin(days))
+    stored = job.store.read_on_disk("books", days)
     new = collect.new_snapshots(levels, stored)
     if not keep_appended:
         job.store.append("books", new)
@@ -209,11 +209,7 @@ def snapshot_books(spark: SparkSession, landed_dir: str, store_dir: str) -> Data
 def _stored_bars_of(job: Job, bars: DataFrame) -> DataFrame:
     """Stored candles of the months ``bars`` touch (partition pruning on open_month)."""
     months = _values(bars.select(utc_month("timeOpen").alias("m")), "m")
-    return (
-        job.store.read_on_disk("candles")
-        .where(F.col(schemas.CANDLES_PARTITION).isin(months))
-        .select(*schemas.CANDLES_ON_DISK.names)
-    )
+    return job.store.read_on_disk("candles", months).select(*schemas.CANDLES_ON_DISK.names)
 
 
 def candles_step(job: Job, period: str = "24h") -> None:
@@ -264,8 +260,8 @@ def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
     )
     days = _values(repeated, schemas.BOOKS_PARTITION)
     if days:
-        affected = books.where(F.col(schemas.BOOKS_PARTITION).isin(days)).distinct()
-        store.overwrite_partitions("books", store.materialize(affected.select(*schemas.BOOKS.names)))
+        affected = store.read_on_disk("books", days).select(*schemas.BOOKS.names).distinct()
+        store.overwrite_partitions("books", store.materialize(affected))
     return store.read("books")
 
 

@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC: all stored times are UTC instants."""
+    """Pin the session time zone to UTC: all stored times are UTC instants.
+
+    JSON objects may also repeat a key, as the responses' JSON standard allows.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -52,39 +52,25 @@ class Tables:
         return self._read_raw(name).select(*schema.names)
 
     def read_payloads(self) -> DataFrame:
-        """Landed payloads, spread over the cluster when the scan is under-split.
-
-        A scan yields at least one task per Parquet row group; an input with
-        fewer splits than the session's parallelism (one large row group, say)
-        would parse every body in a few tasks. Such a scan is hash-partitioned
-        by payload_id, which is also the clustering the de-duplication and the
-        per-response aggregations need, so it replaces their shuffle instead
-        of adding one. A well-split input is left as it is.
-        """
-        df = self.read("payloads")
-        want = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want, "payload_id")
-        return df
+        """Landed payloads, split as their files are."""
+        return self.read("payloads")
 
-    def read_on_disk(self, name: str) -> DataFrame:
+    def read_on_disk(self, name: str, partitions: list | None = None) -> DataFrame:
         """The table with the store's extra columns (partition, write stamps).
 
-        Extra columns absent from the files (an export) read as NULL; the
-        partition column is then filled from the row itself.
+        With ``partitions``, only rows of those days or months. The filter names
+        the bare partition column, so Spark skips the other folders. Extra
+        columns absent from the files (an export) read as NULL; the partition
+        column is then filled from the row itself.
         """
         df = self._read_raw(name)
-        if name == "candles":
-            return df.withColumn(
-                schemas.CANDLES_PARTITION,
-                F.coalesce(F.col(schemas.CANDLES_PARTITION), utc_month("timeOpen")),
-            )
-        if name == "books":
-            return df.withColumn(
-                schemas.BOOKS_PARTITION,
-                F.coalesce(F.col(schemas.BOOKS_PARTITION), utc_day("TimeStamp")),
-            )
-        return df
+        if name not in _ON_DISK:
+            return df
+        part = _ON_DISK[name][1]
+        filled = F.coalesce(F.col(part), utc_month("timeOpen") if name == "candles" else utc_day("TimeStamp"))
+        if partitions is not None:
+            df = df.where(F.col(part).isNull() | F.col(part).isin(partitions)).where(filled.isin(partitions))
+        return df.withColumn(part, filled)
 
     def _read_raw(self, name: str) -> DataFrame:
         if name in _ON_DISK:

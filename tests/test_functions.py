@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlake import functions as fn
+from marketlake.session import use_utc
 
 
 def test_decode_side(spark):
@@ -46,3 +47,13 @@ def test_to_utc_naive_and_zoned(spark):
     )
     got = [r[0] for r in df.select(fn.to_utc(F.col("s"))).collect()]
     assert got[0] == got[1] == dt.datetime(2025, 11, 10, 0, 0, 0, 97401) and got[2] is None
+
+
+def test_body_is_one_complete_json_value(spark):
+    use_utc(spark)
+    good = ['{"a":1}', ' [1, 2]\n', "null", '"x"', "3", '{"a":1,"b":2,"b":3}', "{}"]
+    # Deliberately broken texts.
+    bad = ['{"a":1}{"a":1}', '{"a":1}}', "[1]]", "1,2", '{"a":1} x', '{"a":', "", " ", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    valid = {r.i for r in df.where(fn.parse_body(F.col("t")).isNotNull()).collect()}
+    assert valid == set(range(len(good)))

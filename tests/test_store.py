@@ -105,3 +105,14 @@ def test_stream_equals_batch_across_restart(spark, data_root, tmp_path_factory):
         assert s[name] == b[name], name
     # books differ only by snapshots whose market was unknown in their micro-batch
     assert set(s["books"]) <= set(b["books"])
+
+
+def test_stored_partitions_are_pruned(spark, data_root, scratch):
+    import_tables(spark, f"{data_root}/sf0.001", scratch)
+    store = Tables(spark, scratch)
+    for name, part in (("books", "snapshot_day"), ("candles", "open_month")):
+        values = [r[0] for r in store.read_on_disk(name).select(part).distinct().limit(1).collect()]
+        found = store.read_on_disk(name, values)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert f"PartitionFilters: [(isnull({part}" in plan
+        assert found.count() == store.read_on_disk(name).where(F.col(part).isin(values)).count() > 0

@@ -114,3 +114,9 @@ def test_pivot_refuses_repeated_asset_and_date(spark):
     m = _metrics(spark, [("a", D(2024, 1, 1), 1.0, None), ("a", D(2024, 1, 1), 2.0, None)])
     with pytest.raises(Exception, match="repeated"):
         pivot_metric(m, "PriceUSD", ["a"]).collect()
+
+
+def test_fill_stops_at_the_last_day_within_a_gap(spark):
+    rows = [("a", dt.datetime(2025, 1, 1), 1.0), ("a", dt.datetime(2025, 1, 9), 2.0)]
+    filled = asof.fill_daily_prices(spark.createDataFrame(rows, "asset string, time timestamp, PriceUSD double"), dt.date(2025, 1, 3))
+    assert sorted(r.day for r in filled.collect()) == [dt.date(2025, 1, d) for d in (1, 2, 3)]
