@@ -25,6 +25,8 @@ LOWER[65:91] += 32
 # whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 1 << 20
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,9 +39,20 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint in the session's shared folder.
+
+    The shuffle files behind it go at once, so that a job of many steps never
+    holds those of all its steps on the executors' disks.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        # A new frame, as the setting counts when a frame is made.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
