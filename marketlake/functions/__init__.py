@@ -53,8 +53,16 @@ def to_units(atoms: Column | str, factor: Column | str) -> Column:
 
 
 def from_epoch_ms(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, keeping millisecond precision."""
-    return F.timestamp_millis(_c(ms))
+    """Epoch milliseconds to a timestamp, keeping millisecond precision.
+
+    Stamps outside the years 1 to 9999, such as nanoseconds, give NULL.
+    """
+    return F.when(is_epoch_ms(ms), F.timestamp_millis(_c(ms)))
+
+
+def is_epoch_ms(ms: Column | str) -> Column:
+    """True for milliseconds that lie in the years 1 to 9999."""
+    return _c(ms).between(-62_135_596_800_000, 253_402_300_799_999)
 
 
 def to_utc(text: Column | str) -> Column:

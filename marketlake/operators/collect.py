@@ -8,7 +8,7 @@ listed in the same data find their IDs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -153,16 +153,16 @@ def snapshot_levels(responses: DataFrame, exchanges: DataFrame, markets: DataFra
     """Levels of every accepted book response of a known market, one snapshot each.
 
     Of several responses with the same (marketID, TimeStamp) only the one
-    with the smallest payload_id counts.
+    with the smallest payload_id counts, also when its book is empty. Levels
+    with a NULL are skipped.
     """
-    levels = parsing.book_levels(responses)
-    stamped = stamp_rows(levels, exchanges, markets)
-    w = Window.partitionBy("marketID", "TimeStamp")
-    return (
-        stamped.withColumn("_first", F.min("payload_id").over(w))
-        .where(F.col("payload_id") == F.col("_first"))
-        .drop("_first")
-    )
+    heads = responses.select("payload_id", "exchange", "base", "quote", "fetched_at")
+    first = _market_of_pair(heads, exchanges, markets, "inner").groupBy(
+        "marketID", F.col("fetched_at").alias("TimeStamp")
+    ).agg(F.min("payload_id").alias("payload_id"))
+    stamped = stamp_rows(parsing.book_levels(responses), exchanges, markets)
+    chosen = stamped.join(first, ["marketID", "TimeStamp", "payload_id"], "left_semi")
+    return keyed.enforce_not_null(chosen, schemas.REQUIRED["books"], "ignore")
 
 
 def new_snapshots(levels: DataFrame, stored_books: DataFrame) -> DataFrame:
@@ -174,11 +174,12 @@ def new_snapshots(levels: DataFrame, stored_books: DataFrame) -> DataFrame:
 def candle_bars(responses: DataFrame, exchanges: DataFrame, markets: DataFrame, period: str = "24h") -> DataFrame:
     """Bars of accepted candle responses of one period, with their market.
 
-    Carries ``fetched_at``, ``payload_id`` and ``pos`` for ordering.
+    Carries ``fetched_at``, ``payload_id`` and ``pos`` for ordering. Bars with
+    a NULL are skipped.
     """
     bars = parsing.parse_candles(responses.where(F.col("period") == period))
     matched = _market_of_pair(bars, exchanges, markets, "inner")
-    return matched.select(
+    timed = matched.select(
         "marketID",
         from_epoch_ms("startStamps").alias("timeOpen"),
         from_epoch_ms("endStamps").alias("timeClose"),
@@ -187,6 +188,7 @@ def candle_bars(responses: DataFrame, exchanges: DataFrame, markets: DataFrame,
         "payload_id",
         "pos",
     )
+    return keyed.enforce_not_null(timed, schemas.REQUIRED["candles"], "ignore")
 
 
 def newest_bars(bars: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def book_levels(books: DataFrame) -> DataFrame:
 
     Per ``(payload_id, rate)``: the summed quantity, and the side of the order
     listed first at that rate, so a buy and a sell at one rate merge into one
-    level. ``books`` is already clustered by payload_id (its de-duplication
+    level; a sum beyond 64 bits is NULL. ``books`` is already clustered by payload_id (its de-duplication
     shuffled on it), so this aggregation adds no second shuffle.
     """
     orders = parse_orders(books)
@@ -126,7 +126,7 @@ def book_levels(books: DataFrame) -> DataFrame:
         F.first("base").alias("base"),
         F.first("quote").alias("quote"),
         F.first("fetched_at").alias("fetched_at"),
-        F.sum("qty").alias("qty"),
+        F.try_sum("qty").alias("qty"),
         F.min_by(decode_side("side"), F.col("pos")).alias("side"),
     ).select("payload_id", "exchange", "base", "quote", "fetched_at", "rate", "qty", "side")
 

@@ -6,9 +6,8 @@ store in place and returns the written table as read back. Every write is
 idempotent: running a job again on its own output changes nothing, which is
 what lets a streaming micro-batch be replayed safely.
 
-Rewrites never read what they overwrite lazily: the replacement rows are
-first checkpointed to ``spark.checkpoint.dir`` (shared storage), then only
-the touched partitions are overwritten.
+Rewrites touch only the partitions they change and survive a stop at any
+point: the next job completes them before it reads the store.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ class Job:
         self._payloads = payloads if payloads is not None else landed.read_payloads()
         self.runs = runs if runs is not None else landed.read("collection_runs")
         self.store = Tables(spark, store_dir)
-
+        self.store.finish_rewrites()
         self._decoded: dict[str, DataFrame] = {}
 
     def decoded(self, endpoint: str) -> DataFrame:
@@ -55,7 +54,7 @@ class Job:
         from the landed files.
         """
         if endpoint not in self._decoded:
-            rows = pl.decode_endpoint(self._payloads, endpoint)
+            rows = pl.refuse_unstorable(pl.decode_endpoint(self._payloads, endpoint), endpoint)
             self._decoded[endpoint] = rows.persist(StorageLevel.MEMORY_AND_DISK)
         return self._decoded[endpoint]
 
@@ -130,7 +129,7 @@ def _upsert_configs(job: Job, listings: DataFrame) -> None:
     latest = job.store.materialize(collect.latest_configs(listings, job.store.read("markets")))
     keyed.enforce_not_null(latest, schemas.REQUIRED["market_config"], "replace")
     merged = collect.merge_configs(job.store.read("market_config"), latest)
-    job.store.overwrite("market_config", job.store.materialize(merged))
+    job.store.overwrite("market_config", merged)
 
 
 def markets_step(job: Job) -> None:
@@ -219,7 +218,7 @@ def candles_step(job: Job, period: str = "24h") -> None:
     """
     bars = collect.candle_bars(job.responses("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
     newest = job.store.materialize(collect.newest_bars(bars).drop("pos"))
-    merged = job.store.materialize(collect.merge_bars(_stored_bars_of(job, newest), newest))
+    merged = collect.merge_bars(_stored_bars_of(job, newest), newest)
     job.store.overwrite_partitions("candles", merged)
     job.reject_payloads("candles")
 
@@ -254,6 +253,7 @@ def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
     other day stays untouched.
     """
     store = Tables(spark, store_dir)
+    store.finish_rewrites()
     books = store.read_on_disk("books").select(*schemas.BOOKS.names, schemas.BOOKS_PARTITION)
     repeated = (
         books.groupBy(*books.columns).count().where(F.col("count") > 1).select(schemas.BOOKS_PARTITION).distinct()
@@ -261,7 +261,7 @@ def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
     days = _values(repeated, schemas.BOOKS_PARTITION)
     if days:
         affected = store.read_on_disk("books", days).select(*schemas.BOOKS.names).distinct()
-        store.overwrite_partitions("books", store.materialize(affected))
+        store.overwrite_partitions("books", affected)
     return store.read("books")
 
 

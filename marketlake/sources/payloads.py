@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions import body_error, has_path, parse_body
+from marketlake.functions import body_error, has_path, is_epoch_ms, parse_body
 
 # Required keys per endpoint, in the order they are checked. Each entry is
 # (container path or None for the top level, key path, reported key name).
@@ -33,6 +33,8 @@ _ORDERBOOK_KEYS = [
 _CANDLE_KEYS = [(None, f"$.{name}", name) for name in schemas.CANDLE_ARRAYS]
 
 RAGGED = "All arrays must be of the same length"
+STAMP_OUT_OF_RANGE = "candle stamp out of range"
+QUANTITY_TOO_LARGE = "order quantities exceed 64 bits"
 
 
 def _bind(value: Column, fn) -> Column:
@@ -211,6 +213,28 @@ def decode_endpoint(payloads: DataFrame, endpoint: str) -> DataFrame:
     return decode(rows, TYPED[endpoint]).drop("body")
 
 
+def refuse_unstorable(decoded: DataFrame, endpoint: str) -> DataFrame:
+    """Decoded rows with an ``error`` also where the values fit no stored column.
+
+    That is a bar stamp outside the years 1 to 9999, or a price level whose
+    summed quantity exceeds 64 bits.
+    """
+    if endpoint == "candles":
+        wrong = F.exists("bars", lambda b: ~is_epoch_ms(b["startStamps"]) | ~is_epoch_ms(b["endStamps"]))
+        return decoded.withColumn("error", F.coalesce("error", F.when(wrong, F.lit(STAMP_OUT_OF_RANGE))))
+    if endpoint == "orderbook":
+        def total(orders: Column, kind: str) -> Column:
+            return F.aggregate(orders, F.lit(0).cast(kind), lambda s, o: (s + F.coalesce(o["qty"], F.lit(0))).cast(kind))
+
+        orders = F.col("orders")
+        # Levels are summed one by one only in a book whose whole sum is that large.
+        wrong = F.when(total(orders, "double") > 2.0**62, F.exists(
+            orders, lambda o: total(F.filter(orders, lambda p: p["rate"] == o["rate"]), "decimal(38,0)") > 2**63 - 1
+        ))
+        return decoded.withColumn("error", F.coalesce("error", F.when(wrong, F.lit(QUANTITY_TOO_LARGE))))
+    return decoded
+
+
 def accepted(decoded: DataFrame, endpoint: str) -> DataFrame:
     """Accepted responses of one endpoint, one row per payload_id, typed."""
     return (

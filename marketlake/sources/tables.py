@@ -8,12 +8,18 @@ touch only the partitions they change and readers prune the rest.
 
 Plain Parquet has no MERGE, unique key or NOT NULL enforcement; the keyed
 operators in ``marketlake.operators.keyed`` enforce those rules before writing.
-An overwrite is not atomic: the store assumes a single writer, and the landed
-payloads are kept so that tables can be rebuilt (``plans.ingest.rebuild``).
+
+The store assumes a single writer. A rewrite first lays its rows down complete
+under ``_rewrites`` and then copies them over the old ones. When it is stopped
+in between, ``finish_rewrites``, which every writing job calls first, copies
+them again, so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +46,14 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def _hadoop(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The file system that holds a path, and the path for it."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        fs, path = self._hadoop(self.path(name))
+        return fs.exists(path)
 
     def read(self, name: str) -> DataFrame:
         """The table with exactly its declared columns."""
@@ -106,21 +115,45 @@ class Tables:
         self._writer(name, df).mode("append").parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic overwrite).
-
-        ``df`` must not be computed lazily from the partitions it replaces;
-        pass a checkpointed frame.
-        """
-        (
-            self._writer(name, df)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
+        """Replace exactly the partitions present in ``df``, which may read the table."""
+        self._rewrite(name, df, "dynamic")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table; ``df`` must be checkpointed if it reads the table."""
-        self._writer(name, df).mode("overwrite").parquet(self.path(name))
+        """Replace a whole table; ``df`` may read it."""
+        self._rewrite(name, df, "static")
+
+    def _rewrite(self, name: str, df: DataFrame, mode: str) -> None:
+        folder = f"{self.root}/_rewrites/{name}/{mode}/{uuid.uuid4().hex}"
+        self._with_layout(name, df).write.parquet(f"{folder}/rows")
+        self._mark(folder, "complete")
+        self._copy_in(name, mode, folder)
+        self._mark(folder, "done")
+        fs, path = self._hadoop(folder)
+        fs.delete(path, True)
+
+    def _mark(self, folder: str, what: str) -> None:
+        fs, path = self._hadoop(f"{folder}/{what}")
+        fs.create(path).close()
+
+    def _copy_in(self, name: str, mode: str, folder: str) -> None:
+        """Put laid-down rows in place of the old ones; may be repeated."""
+        rows = self.spark.read.parquet(f"{folder}/rows").write
+        if name in _ON_DISK:
+            rows = rows.partitionBy(_ON_DISK[name][1])
+        rows.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(name))
+
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped while it replaced rows.
+
+        One that was stopped earlier has changed nothing and is left out. The
+        folders of stopped rewrites stay, marked as done.
+        """
+        fs, pattern = self._hadoop(f"{self.root}/_rewrites/*/*/*/complete")
+        for found in fs.globStatus(pattern) or []:
+            folder = found.getPath().getParent()
+            if not fs.exists(self._hadoop(f"{folder}/done")[1]):
+                self._copy_in(folder.getParent().getParent().getName(), folder.getParent().getName(), folder.toString())
+                self._mark(folder.toString(), "done")
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Cut lineage through the session's reliable checkpoint folder."""

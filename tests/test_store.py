@@ -116,3 +116,65 @@ def test_stored_partitions_are_pruned(spark, data_root, scratch):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert f"PartitionFilters: [(isnull({part}" in plan
         assert found.count() == store.read_on_disk(name).where(F.col(part).isin(values)).count() > 0
+
+
+def _bars(spark, rows):
+    return spark.createDataFrame(
+        [(m, day, day, *[v] * 6) for m, day, v in rows],
+        "marketID int, timeOpen string, timeClose string, baseVolume long, quoteVolume long, high long, low long, open long, close long",
+    ).withColumns({c: F.to_timestamp(c) for c in ("timeOpen", "timeClose")})
+
+
+@pytest.mark.parametrize("stop_at", ["before", "between"])
+def test_stopped_rewrite_loses_no_rows(spark, scratch, monkeypatch, stop_at):
+    store = Tables(spark, scratch)
+    store.append("candles", _bars(spark, [(1, "2024-01-05", 1), (2, "2024-01-06", 2), (1, "2024-02-01", 3)]))
+    month = store.read_on_disk("candles", ["2024-01"])
+    changed = month.withColumn("high", F.col("high") + 10)
+    copy_in = Tables._copy_in
+
+    def stop(self, name, mode, folder):
+        if stop_at == "between":
+            # What a stop after the old rows went leaves behind: the month is empty.
+            fs, path = self._hadoop(f"{self.path(name)}/open_month=2024-01")
+            fs.delete(path, True)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Tables, "_copy_in", stop)
+    with pytest.raises(RuntimeError):
+        store.overwrite_partitions("candles", changed)
+    monkeypatch.setattr(Tables, "_copy_in", copy_in)
+    for _ in range(2):
+        store.finish_rewrites()
+        assert sorted(r.high for r in store.read("candles").collect()) == [3, 11, 12]
+
+
+def test_bad_responses_are_recorded_and_the_rest_stored(spark, scratch):
+    """Made-up responses: stamps in nanoseconds, quantities beyond 64 bits, a null, an empty first book."""
+    names = ["startStamps", "endStamps", "matchVolumes", "quoteVolumes", "highRates", "lowRates", "startRates", "endRates"]
+
+    def bars(stamp):
+        return "{" + ", ".join(f'"{n}": [{stamp if "Stamps" in n else 5}]' for n in names) + "}"
+
+    def book(*orders):
+        return '{"orders": [' + ", ".join(f'{{"rate": {r}, "qty": {q}, "side": 1}}' for r, q in orders) + "]}"
+
+    rows = [
+        (1, "candles", 1, bars(1_700_000_000_000)), (2, "candles", 2, bars(1_700_000_000_000_000_000)),
+        (3, "orderbook", 1, book((7, 2**62), (7, 2**62))), (4, "orderbook", 2, book((7, 2**62), (8, 2**62), (9, "null"))),
+        (5, "orderbook", 3, book()), (6, "orderbook", 3, book((7, 1))),
+    ]
+    payloads = spark.createDataFrame(
+        [(i, 1, "x", e, "a", "b", "24h" if e == "candles" else None, f"2024-01-0{day} 00:00:00", 200, body) for i, e, day, body in rows],
+        "payload_id long, run_id long, exchange string, endpoint string, base string, quote string, period string, fetched_at string, status int, body string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    runs = spark.createDataFrame([], schemas.ALL_TABLES["collection_runs"])
+    create_tables(spark, scratch)
+    store = Tables(spark, scratch)
+    store.append("exchanges", spark.createDataFrame([(1, "x")], "ID int, name string"))
+    store.append("markets", spark.createDataFrame([(1, 1, "a_b", "a", "b")], "ID int, exchangeID int, name string, base string, quote string"))
+    with ingest.Job(spark, None, scratch, payloads, runs) as job:
+        ingest.collection_pass(job)
+    assert store.read("candles").count() == 1
+    assert sorted((r.rate, r.qty) for r in store.read("books").collect()) == [(7, 2**62), (8, 2**62)]
+    assert sorted(r.payload_id for r in store.read("rejects").collect()) == [2, 3]
