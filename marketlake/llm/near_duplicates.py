@@ -11,9 +11,12 @@ Equal texts are first reduced to one node. Nodes that agree in a band of the
 signature are compared with the band's leader, never with each other, so a huge
 group of copies makes a number of pairs in proportion to its size. Pairs are
 verified by the Jaccard similarity of their shingle sets, and classes are the
-connected components of what is left. As a link could hide between two
-documents that are both unlike their leader, bands that still hold several
-classes get other leaders until a round adds nothing.
+connected components of what is left. Bands that still hold several classes get
+other leaders until a round adds nothing, which joins up large groups. A link
+could still hide between two documents that are both unlike every leader, so
+what such bands hold is compared once more by a prefix join: in sets ordered by
+how rare their shingles are, two similar ones share one of the first few. It
+names every similar pair, and pairs of one class are left out.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import Words, materialize, mix, read_documents, slices, text_bytes, windows, words
@@ -117,6 +120,37 @@ def connected(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def open_pairs(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different classes among which is every one that reaches ``similarity``.
+
+    ``sets`` has ``node, shingles`` and ``classes`` has ``node, class``. Of two
+    similar sets, the larger has a shared shingle within its first
+    ``1 - similarity`` and the smaller within a still shorter part, in any order
+    that all sets keep. Rare shingles come first, so what a template gives to
+    thousands of texts is met only by texts that hold little else.
+    """
+    def first(size: Column, share: float) -> Column:
+        # The margin keeps rounding from making a part too short.
+        return size - F.ceil(size * share - 1e-6) + 1
+
+    own = sets.join(classes, "node").select("node", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # Shingles of one class alone link nothing; they take the first places.
+    counts = own.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("shingle", "n")
+    ordered = own.join(counts, "shingle").groupBy("node", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    placed = materialize(ordered.select("node", "class", "size", F.posexplode("ordered").alias("i", "of"), (F.col("size") - F.size("ordered")).alias("before")).select(
+        "node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("before") + F.col("i")).alias("place")
+    ).where(F.col("place") < first(F.col("size"), similarity)))
+    large = placed.select("shingle", F.col("class").alias("class_a"), F.col("node").alias("a"), F.col("size").alias("size_a"))
+    small = placed.where(F.col("place") < first(F.col("size"), 2 * similarity / (1 + similarity))).select(
+        "shingle", F.col("class").alias("class_b"), F.col("node").alias("b"), F.col("size").alias("size_b")
+    )
+    # Classes are paired before their members, so members of one class never meet.
+    met = large.select("shingle", "class_a").distinct().join(small.select("shingle", "class_b").distinct(), "shingle").where("class_a <> class_b")
+    return large.join(met, ["shingle", "class_a"]).join(small, ["shingle", "class_b"]).where(
+        (F.struct("size_b", "b") < F.struct("size_a", "a")) & (F.col("size_b") >= similarity * F.col("size_a") - 1e-6)
+    ).select("a", "b").distinct()
+
+
 def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's id and ``class_id``, the least id of its near-duplicates.
 
@@ -138,6 +172,14 @@ def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id
         texts.join(shared.select("node").distinct(), F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"), "text")
         .mapInArrow(_shingled, "node long, shingles array<long>").groupBy("node").agg(F.max("shingles").alias("shingles"))
     )
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        return materialize(
+            pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+            .where(both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+        )
+
     links, classes, turn = None, None, 0
     while True:
         # The first leader is the least node, the same one in most bands of a group; later ones are drawn by hash.
@@ -151,16 +193,20 @@ def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id
         if classes is not None:
             pairs = pairs.where(F.col("class") != F.col("lead.class"))
         pairs = pairs.select(F.greatest("node", "lead.rank.node").alias("a"), F.least("node", "lead.rank.node").alias("b")).distinct()
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        found = materialize(
-            pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .where(both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
-        )
+        found = similar(pairs)
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         classes = connected(links)
         turn += 1
+    # The last leaders were compared with all others of their band, which leaves the pairs among those.
+    rest = placed.join(leaders, "band").where(F.col("node") != F.col("lead.rank.node")).select("band", "node", "class")
+    mixed = rest.groupBy("band").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("band")
+    unsettled = materialize(rest.join(mixed, "band").select("node", "class").distinct())
+    if not unsettled.isEmpty():
+        found = similar(open_pairs(sets, unsettled, similarity))
+        if not found.isEmpty():
+            classes = connected(links.unionByName(found))
     return signed.select("id", "content").join(nodes.select("content", "node"), "content", "left").join(classes, "node", "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("class", "node")).alias("class_id")
     )

@@ -37,6 +37,14 @@ def test_near_duplicates_equal_brute_force_components(make_docs):
     assert found == dict(enumerate(label))
 
 
+def test_links_between_texts_of_one_template(make_docs):
+    template = prose(1, 104)
+    texts = [f"{template} {prose(100 + i, 16)}" for i in range(200)]
+    texts += [f"{template} {prose(500 + i // 2, 4)} {prose(600 + i, 12)}" for i in range(24)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_classes(make_docs(texts)).collect()}
+    assert found == {i: i if i < 200 else i - i % 2 for i in range(224)}
+
+
 def test_one_document_of_each_class_stays(make_docs):
     docs = make_docs([prose(1), prose(1), prose(2), None, ""])
     kept = near_duplicates.keep_one_of_each(docs)
