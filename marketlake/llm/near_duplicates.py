@@ -1,6 +1,7 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Documents are weighted sets of five-word shingles. Each shingle sends points of
+Documents are sets of five-word shingles, weighted by their counts in one
+signature and alike in a second one, for texts that repeat some. Each shingle sends points of
 a Poisson process, at a rate of its weight, to random components of the
 signature; a component keeps the earliest arrival. A shingle stops as soon as
 its next point comes later than every component's, so long texts cost little
@@ -77,15 +78,26 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_text
     return chosen.reshape(n_texts, size)
 
 
+def band_hashes(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
+    """A hash of each band of the texts' signatures, one row per text."""
+    signed = signatures(rows, hashes, weights, n_texts, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+    bands = np.zeros(signed.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for i in range(BAND_ROWS):
+        bands = mix(bands * np.uint64(31) + signed[:, :, i])
+    return bands.astype(np.int64)
+
+
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", _SLICE_BYTES):
             rows, hashes, counts = shingles(words(*text_bytes(part.column("text"))))
-            signed = signatures(rows, hashes, counts, part.num_rows, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-            bands = np.zeros(signed.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for i in range(BAND_ROWS):
-                bands = mix(bands * np.uint64(31) + signed[:, :, i])
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.astype(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+            # Links compare sets, where a shingle counts once. Both signatures are equal unless one repeats.
+            repeats = np.bincount(rows, counts > 1, part.num_rows) > 0
+            own = repeats[rows]
+            bands = np.hstack([band_hashes(rows, hashes, counts, part.num_rows), band_hashes(rows[own], hashes[own], np.ones(own.sum()), part.num_rows)])
+            used = np.repeat(np.column_stack([np.ones(part.num_rows, bool), repeats]), BANDS, axis=1)
+            ends = np.append(0, np.cumsum(used.sum(axis=1))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, bands[used])
             has_words = np.bincount(rows, minlength=part.num_rows) > 0
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("content"), lists, pa.array(has_words)], names=["id", "content", "bands", "has_words"])
 
@@ -165,7 +177,7 @@ def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id
         _banded, "id long, content binary, bands array<long>, has_words boolean"
     ))
     nodes = materialize(signed.where("id is not null").groupBy("content").agg(F.min("id").alias("node"), F.min("bands").alias("bands"), F.max("has_words").alias("has_words")))
-    members = nodes.where("has_words").select("node", F.explode("bands").alias("band"))
+    members = nodes.where("has_words").select("node", F.explode(F.array_distinct("bands")).alias("band"))
     # A band with one node has no pair.
     shared = materialize(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band"))
     sets = materialize(

@@ -45,6 +45,15 @@ def test_links_between_texts_of_one_template(make_docs):
     assert found == {i: i if i < 200 else i - i % 2 for i in range(224)}
 
 
+def test_a_passage_repeated_often_hides_no_link(make_docs):
+    texts = []
+    for i in range(3):
+        lines = [prose(100 * i + k, 30) for k in range(10)]
+        texts += ["\n".join(lines), "\n".join(lines[:1] * 50 + lines[1:])]
+    found = {r.doc_id: r.class_id for r in near_duplicates.find_classes(make_docs(texts)).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_one_document_of_each_class_stays(make_docs):
     docs = make_docs([prose(1), prose(1), prose(2), None, ""])
     kept = near_duplicates.keep_one_of_each(docs)
