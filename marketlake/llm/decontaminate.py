@@ -4,7 +4,8 @@ A seed hashes the words of a short window at the positions where a fixed mask
 has a 1 and ignores the others, so a passage with some words exchanged still
 shares seeds with the benchmark item it came from. Each shared seed aligns the
 item with the document; the alignment is verified word by word and counts as a
-leak when enough of the item's words are in place.
+leak when enough of the item's words are in place. An item too short for every
+mask has one seed, of all its words, and is found where they stand unchanged.
 
 Only DataFrame functions run here. Documents are never shuffled: each task
 looks its seeds up in a broadcast table of benchmark seeds. That table is held
@@ -33,13 +34,10 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column, at: Column, masks: tuple[str, ...]) -> Column:
-    """The seeds of all masks at one word; null where a mask would pass the end."""
-    def seed(number: int, mask: str) -> Column:
-        chosen = [F.get(hashes, at + i) for i, bit in enumerate(mask) if bit == "1"]
-        return F.when(at + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *chosen))
-
-    return F.array(*(seed(n, m) for n, m in enumerate(masks)))
+def seed(hashes: Column, at: Column, mask: str) -> Column:
+    """The seed of a mask at one word; null where the mask would pass the end."""
+    chosen = [F.get(hashes, at + i) for i, bit in enumerate(mask) if bit == "1"]
+    return F.when(at + len(mask) <= F.size(hashes), F.xxhash64(F.lit(int(mask, 2)), *chosen))
 
 
 def find_leaks(
@@ -54,23 +52,29 @@ def find_leaks(
     begins in the document, in words). An item leaks when ``coverage`` of its
     words match, or of ``enough_words`` for longer items.
 
-    Null and empty texts match nothing, nor do items shorter than every mask.
+    Items shorter than every mask are found as exact copies only. That holds for
+    a single word too: leave out items that common text may hold by chance.
+    Null and empty texts match nothing.
     Repeated rows give one row per document id and item id. Either table may be
     empty. Other columns are not read.
     """
     items = items.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_hashes")).distinct()
-    total = items.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
+    n_words, least = F.size("item_hashes"), min(map(len, masks))
+    total, short = items.agg(F.coalesce(F.sum(n_words), F.lit(0)), F.collect_set(F.when((n_words > 0) & (n_words < least), n_words))).first()
+    whole = ["1" * n for n in sorted(short)]
     blocks = max(1, -(-total * len(masks) // block_seeds))
     words = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("hashes"))
     # The outer form adds no filter on the size of the list, which would split each text twice.
     placed = words.select("id", "hashes", F.posexplode_outer("hashes").alias("word", "_")).select(
-        "id", "hashes", "word", F.explode(seeds(F.col("hashes"), F.col("word"), masks)).alias("seed")
+        "id", "hashes", "word", F.explode(F.array(*(seed(F.col("hashes"), F.col("word"), m) for m in (*masks, *whole)))).alias("seed")
     )
 
     def leaks(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_hashes"), F.lit(blocks)) == block)
+        at = F.col("item_hashes"), F.col("item_word")
+        item_seeds = F.array(*(seed(*at, m) for m in masks), *(F.when(n_words == len(m), seed(*at, m)) for m in whole))
         known = own.select("item", "item_hashes", F.posexplode("item_hashes").alias("item_word", "_")).select(
-            "item", "item_hashes", "item_word", F.explode(seeds(F.col("item_hashes"), F.col("item_word"), masks)).alias("seed")
+            "item", "item_hashes", "item_word", F.explode(item_seeds).alias("seed")
         ).where("seed is not null")
         hits = placed.join(F.broadcast(known), "seed").withColumn("first_word", F.col("word") - F.col("item_word"))
         skipped = F.greatest(F.lit(0), -F.col("first_word"))

@@ -116,6 +116,15 @@ def test_leaks_survive_substitutions_and_clean_documents_stay(spark, make_docs):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_leak_as_exact_copies(spark, make_docs):
+    short, word = prose(60, 6), "zzyzx"
+    changed = " ".join([*short.split()[:5], "other"])
+    docs = make_docs([f"{prose(1)} {short}", short.upper(), f"{prose(2)} {changed} {prose(3)}", " ".join(short.split()[:5]), f"{word}!"])
+    items = spark.createDataFrame([(1, short), (2, word), (3, prose(61, 9)), (4, prose(62, 30))], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items).select("doc_id", "item_id", "matched_words", "first_word").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 6, 120), (1, 1, 6, 0), (4, 2, 1, 0)]
+
+
 def test_empty_tables(make_docs):
     docs = make_docs(["a"]).limit(0)
     assert near_duplicates.find_classes(docs).count() == 0
