@@ -11,8 +11,9 @@ rule does for independent evidence:
 - the host, by the languages found on them. A host with few documents leans on
   its suffix, and a suffix with few on all documents.
 
-All tables come from grouped aggregation over the whole corpus. Word counts are
-held in a fixed number of buckets, so the model has one size at any scale.
+All tables come from grouped aggregation over the whole corpus. Every declared
+language with enough words is learned, however small its share. Word counts are
+held in a fixed number of buckets, so the model grows with the languages only.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ from pyspark.sql import types as T
 from marketlake.llm.batches import Words, materialize, read_documents, slices, text_bytes, words
 
 BUCKETS = 1 << 16
-# Languages declared by fewer than this share of documents are not learned.
-LEAST_SHARE = 0.001
+# Words that a declared language needs to be learned: with fewer, one page would make a language.
+LEAST_WORDS = 300
+# Should more names than this be declared, those with the most words are learned.
+MOST_LANGUAGES = 1000
+# Word likelihoods held at once, one for each word and language.
+_CELLS = 1 << 22
 # Documents of a suffix or host that weigh as much as the level above it.
 PRIOR_DOCUMENTS = 20.0
 
@@ -58,29 +63,50 @@ def _bucket_words(part: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     return found, (found.hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def learn_words(seen: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-probability of each word bucket in each language, as bucket by language."""
-    number = {name: i for i, name in enumerate(languages)}
-
+def learn_words(seen: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages learned and each word bucket's log-probability in them, as bucket by language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((BUCKETS, len(languages)), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 found, buckets = _bucket_words(part)
-                own = np.array([number.get(x, -1) for x in part.column("declared").to_pylist()], np.int64)[found.rows]
-                counts += np.bincount((buckets * len(languages) + own)[own >= 0], minlength=counts.size).reshape(counts.shape)
-        bucket, language = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(language), pa.array(counts[bucket, language])], names=["bucket", "language", "n"])
-
-    found = seen.mapInArrow(count, "bucket long, language long, n long").groupBy("bucket", "language").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((BUCKETS, len(languages)), 0.5)
-    counts[found["bucket"], found["language"]] += found["n"]
-    return np.log(counts / counts.sum(axis=0))
+                names = part.column("declared").dictionary_encode()
+                own = names.indices.to_numpy(zero_copy_only=False)[found.rows].astype(np.int64)
+                keys, n = np.unique(own * BUCKETS + buckets, return_counts=True)
+                yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(keys // BUCKETS)), pa.array(keys % BUCKETS), pa.array(n)], names=["declared", "bucket", "n"])
+
+    counted = materialize(seen.where("declared is not null").mapInArrow(count, "declared string, bucket long, n long").groupBy("declared", "bucket").agg(F.sum("n").alias("n")))
+    totals = counted.groupBy("declared").agg(F.sum("n").alias("words")).where(F.col("words") >= LEAST_WORDS)
+    languages = sorted(r.declared for r in totals.orderBy(F.desc("words"), "declared").limit(MOST_LANGUAGES).collect())
+    logs = np.zeros((BUCKETS, len(languages)), np.float32)
+    for at in range(0, len(languages), 16):  # a few at a time, to hold few rows at once
+        names = languages[at : at + 16]
+        found = counted.where(F.col("declared").isin(names)).select(F.array_position(F.lit(names), F.col("declared")).alias("i"), "bucket", "n").toPandas()
+        counts = np.zeros((BUCKETS, len(names)))
+        counts[found["bucket"], found["i"] - 1] = found["n"]
+        # Half a count for every bucket, but never more than a quarter of the words seen:
+        # else a small language would be as likely as any for text that is in none.
+        counts += np.minimum(0.5, counts.sum(axis=0) / 4 / BUCKETS)
+        logs[:, at : at + 16] = np.log(counts / counts.sum(axis=0))
+    return languages, logs
+
+
+def text_likelihoods(logs: np.ndarray, buckets: np.ndarray, rows: np.ndarray, n_texts: int) -> np.ndarray:
+    """The log-probability of each text in each language; ``rows`` names each word's text, in order."""
+    sums = np.zeros((n_texts, logs.shape[1]))
+    step = max(1, _CELLS // logs.shape[1])
+    for at in range(0, len(buckets), step):
+        own = rows[at : at + step]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        sums[own[first]] += np.add.reduceat(logs[buckets[at : at + step]], first, axis=0, dtype=np.float64)
+    return sums
 
 
 def _per_language(counts: DataFrame, keys: list[str], n: int) -> DataFrame:
     """For each value of the keys, an array with the documents of each language."""
-    return counts.groupBy(*keys).agg(F.array(*(F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0)).cast("double") for i in range(n))).alias("found"))
+    found = counts.groupBy(*keys, "language").agg(F.sum("n").cast("double").alias("n")).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("of")
+    )
+    return found.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.col("of")[i.cast("long")], F.lit(0.0))).alias("found"))
 
 
 def _lean(found: str, on: Column) -> Column:
@@ -100,8 +126,8 @@ def identify(docs: DataFrame, evidence: Evidence, least_confidence: float = 0.5,
     ``confidence`` reaches ``least_confidence`` and ``fit`` ``least_fit``.
 
     Null and empty texts have no word and are not accepted; their language comes
-    from the other evidence. Null evidence of any kind says nothing. When no row
-    declares a language, nothing can be learned: ``language`` is null and no row
+    from the other evidence. Null evidence of any kind says nothing. When no
+    declared language has enough words, nothing can be learned: ``language`` is null and no row
     is accepted. Repeated rows are judged alike. An existing column named
     ``identified`` is replaced.
     """
@@ -109,20 +135,16 @@ def identify(docs: DataFrame, evidence: Evidence, least_confidence: float = 0.5,
         F.struct(*(docs[c] for c in docs.columns if c != "identified")).alias("row"), F.coalesce(evidence.text, F.lit("")).alias("text"),
         evidence.declared.alias("declared"), evidence.host.alias("host"), evidence.suffix.alias("suffix"),
     )
-    shares = rows.groupBy("declared").agg(F.count("*").alias("n"))
-    total = shares.agg(F.sum("n")).first()[0] or 0
-    # At most 1 / LEAST_SHARE names can pass.
-    languages = sorted(name for name, _ in shares.where(F.col("declared").isNotNull() & (F.col("n") >= LEAST_SHARE * total)).collect())
+    languages, logs = learn_words(rows.select("text", "declared"))
     if not languages:
         nothing = F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("fit"), F.lit(False).alias("accepted"))
         return rows.select("row.*", nothing.alias("identified"))
     n = len(languages)
-    model = docs.sparkSession.sparkContext.broadcast(learn_words(rows.select("text", "declared"), languages))
+    model = docs.sparkSession.sparkContext.broadcast(logs)
 
     def likelihoods(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found, buckets = _bucket_words(part)
-        sums = np.vstack([np.zeros(n), np.cumsum(model.value[buckets], axis=0)])
-        return sums[found.first[1:]] - sums[found.first[:-1]], found.counts
+        return text_likelihoods(model.value, buckets, found.rows, part.num_rows), found.counts
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,6 +27,15 @@ def test_text_outweighs_a_wrong_declaration(spark):
     assert undeclared.where("identified.accepted or identified.language is not null").count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, f"{EAST} {EAST}", "ea", "a", 1) for i in range(12_000)]
+    # Made-up texts in a third invented language, and one in none.
+    rows += [(20_000 + i, "fesh ogra pimb zud hynt " * 10, "ra", "a", 1) for i in range(8)] + [(30_000, prose(7), None, "a", 1)]
+    found = language.identify(spark.createDataFrame(rows, SCHEMA), language.of_documents()).where("doc_id >= 20000").collect()
+    assert {(r.identified.language, r.identified.accepted) for r in found if r.doc_id < 30_000} == {("ra", True)}
+    assert [r.identified.accepted for r in found if r.doc_id == 30_000] == [False]
+
+
 def test_page_evidence_comes_from_markup_and_address(spark):
     pages = spark.createDataFrame([("http://News.example.org:80/x", '<HTML class=a LANG="en-GB"><p>word</p>'), ("nothing", "<p>")], "url string, html string")
     e = language.Evidence.of_pages()
