@@ -8,7 +8,9 @@ all places of such a string meet in one task without moving the whole corpus:
    hash. Equal windows name equal anchors, so anchors seen once need no further
    look. Neighbouring windows with one anchor form a segment of text.
 2. Segments of repeated anchors meet by anchor. Equal segments are counted, not
-   kept, so a passage copied a million times is one row.
+   kept, so a passage copied a million times is one row. An anchor amid thousands
+   of different segments is crowded: its windows go by a digest of their own
+   bytes, so equal ones still meet while the others spread over all tasks.
 3. A task builds the Burrows-Wheeler transform of its segments and extends
    intervals of suffixes backwards, breadth first. A boundary between two
    suffixes is met first at the length of their common prefix, so the search
@@ -34,6 +36,10 @@ LENGTH = 200
 ANCHOR = 64
 # Segments are searched in blocks of about this many bytes.
 BLOCK_BYTES = 2 << 20
+# An anchor is crowded when this many of 64 slots are taken by one in 64 of its
+# different segments, which takes about 2,800 of them.
+CROWDED_SLOTS = 32
+_DIGEST_BYTES = 16
 # A byte that UTF-8 never has, between segments.
 _END = 255
 _CODE = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -172,7 +178,7 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, cuts + 1)].tolist(), (starts[np.append(cuts, len(starts) - 1)] + length).tolist(), strict=True))
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", crowded_slots: int = CROWDED_SLOTS) -> DataFrame:
     """Rows of ``docs`` as ``text, rest, spans``: the byte ranges to remove from each text.
 
     ``rest`` is a struct of the other columns.
@@ -189,12 +195,21 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows, _, _, anchors = segments(*text_bytes(part.column("text")), length)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(rows)), pa.array(anchors.astype(np.int64))], names=["id", "anchor"])
-
-    named = texts.select("id", "text").mapInArrow(name_anchors, "id long, anchor long")
-    often = named.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = named.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+                data, bounds = text_bytes(part.column("text"))
+                rows, starts, ends, anchors = segments(data, bounds, length)
+                # The first and the last window cover a segment.
+                whole = gram_hashes(data, length) if len(rows) else anchors
+                content = mix(whole[starts] * np.uint64(31) + whole[ends - length])
+                slot = np.where(content % np.uint64(64) == 0, np.uint64(1) << (content >> np.uint64(58)), np.uint64(0))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(rows)), pa.array(anchors.astype(np.int64)), pa.array(slot.astype(np.int64))], names=["id", "anchor", "slot"])
+
+    named = texts.select("id", "text").mapInArrow(name_anchors, "id long, anchor long, slot long")
+    often = named.groupBy("anchor").agg(F.count("*").alias("n"), F.bit_or("slot").alias("slots")).where("n > 1").select(
+        "anchor", (F.bit_count("slots") >= crowded_slots).alias("crowded")
+    )
+    wanted = named.select("id", "anchor").join(often, "anchor").groupBy("id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,11 +221,17 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                 keep = np.isin(anchors, lists.flatten().to_numpy())
                 rows, starts, ends, anchors = rows[keep], starts[keep], ends[keep], anchors[keep]
                 whole = data.tobytes()
-                pieces = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                crowded = np.isin(anchors, part.column("crowded").flatten().to_numpy())
+                n_windows = (ends - starts - length + 1)[crowded]
+                single = positions(starts[crowded], n_windows)
+                pieces = [whole[a:b] for a, b in zip(starts[~crowded].tolist(), ends[~crowded].tolist(), strict=True)]
+                pieces += [hashlib.blake2b(whole[a : a + length], digest_size=_DIGEST_BYTES).digest() for a in single.tolist()]
+                rows, anchors = (np.append(x[~crowded], np.repeat(x[crowded], n_windows)) for x in (rows, anchors))
+                starts = np.append(starts[~crowded], single)
                 own = [part.column(c).take(pa.array(rows)) for c in ("id", "version")]
                 yield pa.RecordBatch.from_arrays([*own, pa.array(starts - bounds[rows]), pa.array(anchors), pa.array(pieces, pa.binary())], names=["id", "version", "start", "anchor", "piece"])
 
-    pieces = texts.join(wanted, "id").select("id", version, "text", "rest", "anchors").mapInArrow(cut, "id long, version long, start long, anchor long, piece binary")
+    pieces = texts.join(wanted, "id").select("id", version, "text", "rest", "anchors", "crowded").mapInArrow(cut, "id long, version long, start long, anchor long, piece binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search blocks of whole anchors; rows come ordered by anchor."""
@@ -222,7 +243,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
             found = repeated_windows([p for _, p, _ in waiting], np.array([n for _, _, n in waiting]), length) if waiting else []
             hits = [(row, _runs(starts, length)) for row, starts in zip(waiting, found, strict=True) if len(starts)]
             # The only text at its anchor, seen more than once, repeats from end to end.
-            hits += [(row, [(0, len(row[1]))]) for row in alone]
+            hits += [(row, [(0, max(length, len(row[1])))]) for row in alone]
             runs = [[{"from": a, "to": b} for a, b in own] for _, own in hits]
             return pa.RecordBatch.from_arrays(
                 [pa.array([row[0] for row, _ in hits], pa.int64()), pa.array([row[1] for row, _ in hits], pa.binary()), pa.array(runs, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))],
@@ -230,7 +251,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
             )
 
         rows = ((*row,) for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("anchor", "piece", "n")), strict=True))
-        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
+        for _, group in itertools.groupby(rows, key=lambda row: (row[0], row[1] if len(row[1]) == _DIGEST_BYTES else None)):
             own = list(group)
             (alone if len(own) == 1 and own[0][2] > 1 else waiting).extend(own)
             size += sum(len(piece) for _, piece, _ in own)
@@ -240,7 +261,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
         yield result()
 
     counted = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"))
-    found = counted.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, piece binary, runs array<struct<from: long, to: long>>").select(
+    digest = F.when(F.length("piece") == _DIGEST_BYTES, F.col("piece"))
+    dealt = counted.where(digest.isNull() | (F.col("n") > 1)).repartition("anchor", digest).sortWithinPartitions("anchor", digest)
+    found = dealt.mapInArrow(search, "anchor long, piece binary, runs array<struct<from: long, to: long>>").select(
         "anchor", F.xxhash64("piece").alias("content"), "runs"
     )
     placed = pieces.select("id", "version", "start", "anchor", F.xxhash64("piece").alias("content")).join(found, ["anchor", "content"]).select(

@@ -91,8 +91,24 @@ def test_repeated_spans_equal_brute_force(make_docs):
                 covered[i : i + 200] = True
         edges = np.flatnonzero(np.diff(np.append(False, covered).astype(int)))
         expected.append([(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True)])
-    found = repeated_spans.find_repeats(make_docs(texts)).select("rest.doc_id", "spans").collect()
-    assert {r.doc_id: repeated_spans.merge(r.spans) for r in found} == dict(enumerate(expected))
+    for slots in (repeated_spans.CROWDED_SLOTS, 0):  # with 0, every anchor counts as crowded
+        found = repeated_spans.find_repeats(make_docs(texts), crowded_slots=slots).select("rest.doc_id", "spans").collect()
+        assert {r.doc_id: repeated_spans.merge(r.spans) for r in found} == dict(enumerate(expected))
+
+
+def test_a_common_line_fills_no_task(make_docs, monkeypatch):
+    line = prose(1, 20)
+    texts = [f"{prose(10 + i, 40)} {line} {prose(9000 + i, 40)}" for i in range(6000)]
+    texts.append(texts[0])
+
+    def few(pieces, copies, length, search=repeated_spans.repeated_windows):
+        assert len(pieces) < 5000, "one search holds all neighbours of a line"
+        return search(pieces, copies, length)
+
+    monkeypatch.setattr(repeated_spans, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(repeated_spans, "repeated_windows", few)
+    found = repeated_spans.find_repeats(make_docs(texts)).where("size(spans) > 0").select("rest.doc_id", "spans").collect()
+    assert {r.doc_id: repeated_spans.merge(r.spans) for r in found} == {i: [(0, len(texts[0]))] for i in (0, 6000)}
 
 
 def test_cut_texts_keep_columns(make_docs):
