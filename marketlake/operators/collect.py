@@ -106,18 +106,18 @@ def latest_configs(listings: DataFrame, markets: DataFrame) -> DataFrame:
     return last.select(*schemas.MARKET_CONFIG.names)
 
 
-def merge_configs(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """market_config after the upsert: a config replaces the stored row of its
-    market unless the stored row is strictly newer, so replays and late
-    arrivals never roll a market back."""
+def merge_configs(stored: DataFrame, latest: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """market_config after the upsert: a config replaces the stored row of its market.
+
+    With ``keep_newer`` a stored row that is strictly newer stays, so that
+    replays and late arrivals in a stream never roll a market back.
+    """
     s = stored.alias("s")
     n = latest.alias("n")
     both = s.join(n, F.col("s.marketID") == F.col("n.marketID"), "full_outer")
-    take_new = F.col("n.marketID").isNotNull() & (
-        F.col("s.marketID").isNull()
-        | F.col("s.LastUpdated").isNull()
-        | (F.col("n.LastUpdated") >= F.col("s.LastUpdated"))
-    )
+    take_new = F.col("n.marketID").isNotNull()
+    if keep_newer:
+        take_new = take_new & ~F.coalesce(F.col("s.LastUpdated") > F.col("n.LastUpdated"), F.lit(False))
     return both.select(
         *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in schemas.MARKET_CONFIG.names]
     )

@@ -54,9 +54,25 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: list[str], order: list[str
 
     Stored rows whose key the batch lacks stay unchanged.
     """
-    last = first_per_key(batch, keys, order, last=True)
-    kept = stored.join(last.select(*keys), keys, "left_anti")
-    return kept.unionByName(last.select(*stored.columns))
+    return replace_rows(stored, first_per_key(batch, keys, order, last=True).select(*stored.columns), keys)
+
+
+def replace_rows(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The whole table with ``rows``, one per key, in place of those with their keys.
+
+    Stored columns that ``rows`` lack become NULL in the new rows.
+    """
+    return stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+
+def unlike(batch: DataFrame, stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Batch rows that have no stored row equal in keys and values (NULLs equal)."""
+    same = F.lit(True)
+    for c in keys:
+        same = same & (F.col(f"b.{c}") == F.col(f"s.{c}"))
+    for c in values:
+        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}"))
+    return batch.alias("b").join(stored.select(*keys, *values).alias("s"), same, "left_anti")
 
 
 def null_rows(df: DataFrame, columns: list[str]) -> Column:

@@ -20,14 +20,18 @@ from marketlake import schemas
 from marketlake.functions import utc_day, utc_month
 from marketlake.operators import collect, keyed
 from marketlake.sources import payloads as pl
-from marketlake.sources.tables import Tables, create_tables
+from marketlake.sources.tables import Tables
+
+
+BAR = schemas.KEYS["candles"]
 
 
 class Job:
     """The landed inputs and the store a job works on.
 
     Inputs come from ``landed_dir`` unless given as DataFrames, which is how
-    a streaming micro-batch feeds the same steps.
+    a streaming micro-batch feeds the same steps. A stream also keeps stored
+    configs that are newer than its responses (``keep_newer_configs``).
     """
 
     def __init__(
@@ -37,8 +41,10 @@ class Job:
         store_dir: str,
         payloads: DataFrame | None = None,
         runs: DataFrame | None = None,
+        keep_newer_configs: bool = False,
     ):
         self.spark = spark
+        self.keep_newer_configs = keep_newer_configs
         landed = Tables(spark, landed_dir) if landed_dir else None
         self._payloads = payloads if payloads is not None else landed.read_payloads()
         self.runs = runs if runs is not None else landed.read("collection_runs")
@@ -66,6 +72,7 @@ class Job:
         for rows in self._decoded.values():
             rows.unpersist()
         self._decoded.clear()
+        self.store.drop_steps()
 
     def __enter__(self) -> "Job":
         return self
@@ -128,8 +135,10 @@ def assign_market_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert_configs(job: Job, listings: DataFrame) -> None:
     latest = job.store.materialize(collect.latest_configs(listings, job.store.read("markets")))
     keyed.enforce_not_null(latest, schemas.REQUIRED["market_config"], "replace")
-    merged = collect.merge_configs(job.store.read("market_config"), latest)
-    job.store.overwrite("market_config", merged)
+    stored = job.store.read("market_config")
+    merged = collect.merge_configs(stored, latest, job.keep_newer_configs)
+    if not keyed.unlike(merged, stored, ["marketID"], schemas.MARKET_CONFIG.names[1:]).isEmpty():
+        job.store.overwrite("market_config", merged)
 
 
 def markets_step(job: Job) -> None:
@@ -186,7 +195,7 @@ def books_step(job: Job, keep_appended: bool = False) -> DataFrame | None:
     if not keep_appended:
         job.store.append("books", new)
         return None
-    new = job.store.materialize(new)
+    new = job.store.materialize(new, keep=True)
     job.store.append("books", new)
     return new
 
@@ -214,12 +223,17 @@ def _stored_bars_of(job: Job, bars: DataFrame) -> DataFrame:
 def candles_step(job: Job, period: str = "24h") -> None:
     """Upsert the newest bars by (marketID, timeOpen), record rejects.
 
-    Only the months touched are rewritten (dynamic partition overwrite).
+    Only months with a bar from a newer response than the stored one are
+    rewritten (dynamic partition overwrite).
     """
     bars = collect.candle_bars(job.responses("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
     newest = job.store.materialize(collect.newest_bars(bars).drop("pos"))
-    merged = collect.merge_bars(_stored_bars_of(job, newest), newest)
-    job.store.overwrite_partitions("candles", merged)
+    fresh = keyed.unlike(newest, _stored_bars_of(job, newest), BAR, ["fetched_at", "payload_id"])
+    months = _values(fresh.select(utc_month("timeOpen").alias("m")), "m")
+    if months:
+        stored = job.store.read_on_disk("candles", months).select(*schemas.CANDLES_ON_DISK.names)
+        merged = collect.merge_bars(stored, newest.where(utc_month("timeOpen").isin(months)))
+        job.store.overwrite_partitions("candles", merged)
     job.reject_payloads("candles")
 
 
@@ -240,8 +254,8 @@ def insert_ignore_candles(spark: SparkSession, landed_dir: str, store_dir: str,
             collect.candle_bars(job.responses("candles"), job.store.read("exchanges"), job.store.read("markets"), period)
         )
         stored = _stored_bars_of(job, bars)
-        new = keyed.insert_ignore(stored, bars, ["marketID", "timeOpen"], ["fetched_at", "payload_id", "pos"])
-        job.store.append("candles", job.store.materialize(new.drop("pos")))
+        new = keyed.insert_ignore(stored, bars, BAR, ["fetched_at", "payload_id", "pos"])
+        job.store.append("candles", new.drop("pos"))
         return job.store.read("candles")
 
 
@@ -271,7 +285,8 @@ def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
 def collection_pass(job: Job) -> None:
     """Exchanges, markets and config, books, candles: each step sees the
     tables the earlier ones wrote."""
-    create_tables(job.spark, job.store.root).collect()
+    for name in schemas.STORED:
+        job.store.create_if_absent(name)
     exchanges_step(job)
     markets_step(job)
     books_step(job)
@@ -301,3 +316,17 @@ def rejects(spark: SparkSession, store_dir: str) -> DataFrame:
     store = Tables(spark, store_dir)
     store.create_if_absent("rejects")
     return store.read("rejects")
+
+
+def record_rejects(spark: SparkSession, landed_dir: str, store_dir: str) -> DataFrame:
+    """Write every landed response that the store refuses to its rejects table.
+
+    Each comes with the first reason that applies. Returns the refused responses
+    as they stand in the table; those recorded before stay.
+    """
+    with Job(spark, landed_dir, store_dir) as job:
+        found = collect.payload_rejects(
+            pl.decode(Tables(spark, landed_dir).read_payloads()), job.store.read("exchanges"), job.store.read("markets")
+        )
+        job.record_rejects(job.store.materialize(collect.rejects_rows(found, _empty_asset_rejects(spark))))
+    return rejects(spark, store_dir).where("pos IS NULL").drop("pos")

@@ -460,8 +460,27 @@ UNION ALL SELECT 'books', count(*) FROM books
 UNION ALL SELECT 'candles', count(*) FROM candles
 """
 
+COLLECTION_OUTAGES_SQL = f"""
+WITH {CHECKED},
+polls AS (
+  SELECT exchange, endpoint, base, quote, period, fetched_at,
+         bool_or(error IS NULL) AS ok, arg_min(error, payload_id) AS error
+  FROM checked GROUP BY ALL
+),
+marked AS (
+  SELECT *,
+         max(CASE WHEN ok THEN fetched_at END) OVER (request ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_ok,
+         min(CASE WHEN ok THEN fetched_at END) OVER (request ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_ok
+  FROM polls WINDOW request AS (PARTITION BY exchange, endpoint, base, quote, period ORDER BY fetched_at)
+)
+SELECT exchange, endpoint, base, quote, period, min(fetched_at) AS failed_from, max(fetched_at) AS failed_to,
+       count(*) AS polls, arg_min(error, fetched_at) AS error, any_value(next_ok) AS recovered_at
+FROM marked WHERE NOT ok GROUP BY exchange, endpoint, base, quote, period, last_ok
+"""
+
 # Read-only jobs.
 READS = {
+    "collection_outages": COLLECTION_OUTAGES_SQL,
     "read_payloads": READ_PAYLOADS_SQL,
     "validate_keys": VALIDATE_KEYS_SQL,
     "parse_assets": PARSE_ASSETS_SQL,
@@ -479,7 +498,6 @@ READS = {
     "map_columns": MAP_COLUMNS_SQL,
     "from_epoch_ms": FROM_EPOCH_MS_SQL,
     "candle_revisions": CANDLE_REVISIONS_SQL,
-    "payload_rejects": PAYLOAD_REJECTS_SQL,
     "dedupe_payloads": DEDUPE_PAYLOADS_SQL,
     "run_summary": RUN_SUMMARY_SQL,
     "to_utc": TO_UTC_SQL,
@@ -488,6 +506,7 @@ READS = {
 
 # Store-writing jobs: the table they leave behind.
 WRITES = {
+    "payload_rejects": PAYLOAD_REJECTS_SQL,
     "sync_exchanges": SYNC_EXCHANGES_SQL,
     "sync_markets": SYNC_MARKETS_SQL,
     "upsert": UPSERT_SQL,

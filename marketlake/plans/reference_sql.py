@@ -395,7 +395,6 @@ ALL = {
     "asset_root": ASSET_ROOT_SQL,
     "orphan_facts": ORPHAN_FACTS_SQL,
     "latest_books": LATEST_BOOKS_SQL,
-    "dedupe_books": DEDUPE_BOOKS_SQL,
     "sort_book": SORT_BOOK_SQL,
     "sort_by_time": SORT_BY_TIME_SQL,
     "endpoint_urls": ENDPOINT_URLS_SQL,

@@ -142,12 +142,6 @@ def stamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collect.stamp_rows(levels, t.read("exchanges"), t.read("markets"))
 
 
-def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed response the ingest refuses, with its reason."""
-    t = Tables(spark, tables_dir)
-    return collect.payload_rejects(pl.decode(t.read_payloads()), t.read("exchanges"), t.read("markets"))
-
-
 def candle_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars that later 24h responses revise: stored and final values.
 

@@ -107,6 +107,9 @@ REJECTS = _struct(
     ("reason", StringType()),
 )
 
+# One row each time a micro-batch of the stream wrote a landed response.
+WRITE_LOG = _struct(("batch_id", LongType()), ("payload_id", LongType()), ("written_at", TimestampType()))
+
 # --- landed inputs -------------------------------------------------------------
 
 PAYLOADS = _struct(
@@ -143,7 +146,7 @@ INPUTS = {
     "asset_metrics": ASSET_METRICS,
 }
 
-ALL_TABLES = {**STORED, **INPUTS, "rejects": REJECTS}
+ALL_TABLES = {**STORED, **INPUTS, "rejects": REJECTS, "write_log": WRITE_LOG}
 
 # --- payload bodies, as typed extraction targets ---------------------------------
 

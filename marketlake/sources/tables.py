@@ -17,10 +17,11 @@ them again, so no stored row is lost.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -33,6 +34,9 @@ _ON_DISK = {
     "books": (schemas.BOOKS, schemas.BOOKS_PARTITION),
 }
 
+# The time column of each partitioned table, and the partition that a time lies in.
+_TIMES = {"candles": ("timeOpen", utc_month), "books": ("TimeStamp", utc_day)}
+
 
 class Tables:
     """Tables under one root folder, read with their declared schemas."""
@@ -40,6 +44,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
+        self._steps: list[str] = []
 
     # --- reading -------------------------------------------------------------
 
@@ -55,10 +60,26 @@ class Tables:
         fs, path = self._hadoop(self.path(name))
         return fs.exists(path)
 
-    def read(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns."""
+    def read(self, name: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        """The table with exactly its declared columns.
+
+        ``start`` and ``end`` (exclusive, UTC if they name no zone) bound the
+        time of books and candles, and skip the days or months outside.
+        """
         schema = schemas.ALL_TABLES[name]
-        return self._read_raw(name).select(*schema.names)
+        df = self._read_raw(name)
+        if start is not None or end is not None:
+            if name not in _TIMES:
+                raise ValueError(f"{name} has no time to bound")
+            time, partition_of = _TIMES[name]
+            part = F.col(_ON_DISK[name][1])
+            if start is not None:
+                first = _instant(start)
+                df = df.where(F.col(time) >= first).where(part.isNull() | (part >= partition_of(first)))
+            if end is not None:
+                last = _instant(end)
+                df = df.where(F.col(time) < last).where(part.isNull() | (part <= partition_of(last)))
+        return df.select(*schema.names)
 
     def read_payloads(self) -> DataFrame:
         """Landed payloads, split as their files are."""
@@ -76,7 +97,8 @@ class Tables:
         if name not in _ON_DISK:
             return df
         part = _ON_DISK[name][1]
-        filled = F.coalesce(F.col(part), utc_month("timeOpen") if name == "candles" else utc_day("TimeStamp"))
+        time, partition_of = _TIMES[name]
+        filled = F.coalesce(F.col(part), partition_of(time))
         if partitions is not None:
             df = df.where(F.col(part).isNull() | F.col(part).isin(partitions)).where(filled.isin(partitions))
         return df.withColumn(part, filled)
@@ -111,8 +133,9 @@ class Tables:
         return w
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; partitioned tables get their partition column."""
-        self._writer(name, df).mode("append").parquet(self.path(name))
+        """Append rows, if there are any; partitioned tables get their partition column."""
+        if name in _ON_DISK or not df.isEmpty():
+            self._writer(name, df).mode("append").parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``, which may read the table."""
@@ -120,7 +143,10 @@ class Tables:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; ``df`` may read it."""
-        self._rewrite(name, df, "static")
+        if self.exists(name):
+            self._rewrite(name, df, "static")
+        else:
+            self._writer(name, df).parquet(self.path(name))
 
     def _rewrite(self, name: str, df: DataFrame, mode: str) -> None:
         folder = f"{self.root}/_rewrites/{name}/{mode}/{uuid.uuid4().hex}"
@@ -155,10 +181,23 @@ class Tables:
                 self._copy_in(folder.getParent().getParent().getName(), folder.getParent().getName(), folder.toString())
                 self._mark(folder.toString(), "done")
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Cut lineage through the session's reliable checkpoint folder."""
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def materialize(self, df: DataFrame, keep: bool = False) -> DataFrame:
+        """Compute rows once, as Parquet in the session's shared checkpoint folder.
+
+        ``drop_steps`` removes them again, unless they are to be kept.
+        """
+        folder = f"{checkpoint_dir(self.spark)}/step-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        if not keep:
+            self._steps.append(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def drop_steps(self) -> None:
+        """Remove the materialized rows of finished steps."""
+        for folder in self._steps:
+            fs, path = self._hadoop(folder)
+            fs.delete(path, True)
+        self._steps.clear()
 
     def create_if_absent(self, name: str) -> bool:
         """Create an empty table with its schema; True when it was created."""
@@ -170,6 +209,12 @@ class Tables:
         return True
 
 
+def _instant(time: dt.datetime) -> Column:
+    """A time as a timestamp literal, read as UTC if it names no zone."""
+    since = (time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
+
+
 def create_tables(spark: SparkSession, store_dir: str) -> DataFrame:
     """Declare the five stored tables where absent and report their row counts.
 
@@ -191,15 +236,15 @@ def create_tables(spark: SparkSession, store_dir: str) -> DataFrame:
     return out
 
 
-def import_tables(spark: SparkSession, source_dir: str, store_dir: str) -> None:
+def import_tables(spark: SparkSession, source_dir: str, store_dir: str, names: list[str] | None = None) -> None:
     """Load exported tables (one Parquet file each) into a partitioned store.
 
-    Each of the five stored tables under ``source_dir`` is read with its
-    declared schema and written to ``store_dir`` in the store layout.
+    Each of the stored tables under ``source_dir`` (all five, or those named) is
+    read with its declared schema and written to ``store_dir`` in the store layout.
     """
     source = Tables(spark, source_dir)
     store = Tables(spark, store_dir)
-    for name in schemas.STORED:
+    for name in names or schemas.STORED:
         store.overwrite(name, source.read(name))
 
 
@@ -209,13 +254,17 @@ def read_table(
     table: str,
     columns: list[str] | None = None,
     predicate: str | None = None,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
 ) -> DataFrame:
     """Scan one table, filtered by a SQL predicate, then projected.
 
     The filter comes first, so the predicate may use columns that are not
-    selected; Catalyst still pushes both into the Parquet scan.
+    selected; Catalyst still pushes both into the Parquet scan. Give the time
+    span of books or candles as ``start`` and ``end`` (exclusive): the scan then
+    opens only the stored days or months that the span touches.
     """
-    df = Tables(spark, tables_dir).read(table)
+    df = Tables(spark, tables_dir).read(table, start, end)
     if predicate:
         df = df.where(F.expr(predicate))
     if columns:

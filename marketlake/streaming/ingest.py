@@ -7,11 +7,15 @@ needed; every write is idempotent, so a replayed micro-batch changes nothing,
 and the newest ``fetched_at`` wins whatever the arrival order. The stream's
 checkpoint records which files were read, so a restart resumes without
 re-reading any file.
+
+After its writes a micro-batch logs its responses in ``write_log``. One that
+was stopped and replayed logs them again, later, under the same ``batch_id``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.plans.ingest import Job, collection_pass
@@ -41,8 +45,10 @@ def ingest_stream(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            with Job(spark, None, store_dir, payloads=batch, runs=runs) as job:
+            with Job(spark, None, store_dir, payloads=batch, runs=runs, keep_newer_configs=True) as job:
                 collection_pass(job)
+                written = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "payload_id", F.current_timestamp().alias("written_at"))
+                job.store.append("write_log", written)
         finally:
             batch.unpersist()
 

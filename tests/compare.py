@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "payloads", "collection_runs", "asset_metrics", "exchanges",
-    "markets", "market_config", "books", "candles",
+    "markets", "market_config", "books", "candles", "write_log",
 ]
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import payloads, prices, reports, store
+from marketlake.plans import health, payloads, prices, reports, store, trading
 from marketlake.plans import ingest, payloads_sql
-from marketlake.plans.reference_sql import ALL, WRITES
+from marketlake.plans.reference_sql import ALL, DEDUPE_BOOKS_SQL, WRITES
 from marketlake.sources.tables import create_tables, import_tables
-from marketlake.sources.tables import Tables
 from tests.compare import duck, mismatches
 
 JOBS = {
@@ -24,7 +23,6 @@ JOBS = {
     "asset_root": store.asset_root_query,
     "orphan_facts": store.orphan_facts,
     "latest_books": store.latest_books,
-    "dedupe_books": lambda spark, d: Tables(spark, d).read("books").distinct(),
     "sort_book": store.sort_book,
     "sort_by_time": prices.sort_by_time,
     "endpoint_urls": store.endpoint_urls,
@@ -56,7 +54,20 @@ def test_every_reference_has_a_job():
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ALL))
+@pytest.mark.parametrize(("job", "sql"), [
+    (trading.execution_cost, trading.EXECUTION_COST_SQL),
+    (trading.implied_prices, trading.IMPLIED_PRICES_SQL),
+    (trading.consolidated_prices, trading.CONSOLIDATED_PRICES_SQL),
+    (trading.resample_candles, trading.RESAMPLE_CANDLES_SQL),
+    (health.stream_lag, health.STREAM_LAG_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_report_equals_the_sql_beside_it(spark, data_root, folder, job, sql):
+    tables_dir = f"{data_root}/{folder}"
+    assert not mismatches(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_equals_reference_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     con = duck(tables_dir)
@@ -96,6 +107,7 @@ def test_sync_candles_equals_reference_sql(spark, data_root, scratch, folder):
 # --- jobs over landed responses, checked against DuckDB's own JSON parsing -----
 
 PAYLOAD_JOBS = {
+    "collection_outages": health.collection_outages,
     "read_payloads": payloads.read_payloads,
     "validate_keys": payloads.validate_keys,
     "parse_assets": payloads.parse_assets,
@@ -113,7 +125,6 @@ PAYLOAD_JOBS = {
     "map_columns": payloads.map_columns,
     "from_epoch_ms": payloads.from_epoch_ms,
     "candle_revisions": store.candle_revisions,
-    "payload_rejects": store.payload_rejects,
     "dedupe_payloads": payloads.dedupe_payloads,
     "run_summary": payloads.run_summary,
     "to_utc": payloads.to_utc,
@@ -121,6 +132,8 @@ PAYLOAD_JOBS = {
 }
 
 STORE_JOBS = {
+    "payload_rejects": ingest.record_rejects,
+    "dedupe_books": lambda spark, _, store_dir: ingest.dedupe_books(spark, store_dir),
     "sync_exchanges": ingest.sync_exchanges,
     "sync_markets": ingest.sync_markets,
     "upsert": ingest.upsert_config,
@@ -134,7 +147,7 @@ STORE_JOBS = {
 
 def test_every_payload_reference_has_a_job():
     assert set(PAYLOAD_JOBS) == set(payloads_sql.READS)
-    assert set(STORE_JOBS) == set(payloads_sql.WRITES)
+    assert set(STORE_JOBS) == {*payloads_sql.WRITES, "dedupe_books"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -154,10 +167,11 @@ def test_sparse_reports_at_larger_scale(spark, data_root, name):
     assert not mismatches(got, duck(tables_dir), payloads_sql.READS[name])
 
 
-@pytest.mark.parametrize("name", sorted(payloads_sql.WRITES))
+@pytest.mark.parametrize("name", sorted(STORE_JOBS))
 def test_store_job_equals_reference_sql(spark, data_root, scratch, name):
     tables_dir = f"{data_root}/odd"
     if name != "rebuild_tables":
         import_tables(spark, tables_dir, scratch)
     written = STORE_JOBS[name](spark, tables_dir, scratch)
-    assert not mismatches(written, duck(tables_dir), payloads_sql.WRITES[name])
+    sql = {**payloads_sql.WRITES, "dedupe_books": DEDUPE_BOOKS_SQL}[name]
+    assert not mismatches(written, duck(tables_dir), sql)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import keyed
+from marketlake.operators import collect, keyed
 from marketlake.plans import ingest
-from marketlake.sources.tables import Tables, create_tables, import_tables
+from marketlake.session import checkpoint_dir
+from marketlake.sources.tables import Tables, create_tables, import_tables, read_table
 from marketlake.streaming.ingest import ingest_stream
 
 STORED = ["exchanges", "markets", "market_config", "books", "candles"]
@@ -53,13 +58,21 @@ def _snapshot(spark, store):
     return {name: sorted(map(tuple, t.read(name).collect()), key=str) for name in STORED + ["rejects"]}
 
 
+def _files(*folders: str) -> set[str]:
+    return {str(f) for folder in folders for f in Path(folder).rglob("*.parquet") if f.is_file()}
+
+
 def test_collection_pass_is_idempotent(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     import_tables(spark, src, scratch)
     ingest.ingest_batch(spark, src, scratch)
     once = _snapshot(spark, scratch)
+    folders = scratch, checkpoint_dir(spark).removeprefix("file:")
+    files = _files(*folders)
     ingest.ingest_batch(spark, src, scratch)
     assert _snapshot(spark, scratch) == once
+    # nothing was written again, and no rows of single steps are left
+    assert _files(*folders) == files
     # every stored key stays unique
     t = Tables(spark, scratch)
     c = t.read("candles")
@@ -95,6 +108,10 @@ def test_stream_equals_batch_across_restart(spark, data_root, tmp_path_factory):
     # stop, land the rest, restart from the checkpoint
     payloads.where(F.col("run_id") > cut).coalesce(1).write.parquet(f"{landing}/part-1")
     ingest_stream(spark, f"{landing}/part-*", src, store, ckpt, max_files_per_trigger=1)
+    # every response is logged once, by the micro-batch that wrote it
+    log = Tables(spark, store).read("write_log")
+    assert log.select("batch_id").distinct().count() == 2
+    assert sorted(r.payload_id for r in log.collect()) == sorted(r.payload_id for r in payloads.select("payload_id").collect())
     # a third run finds nothing new and changes nothing
     before = _snapshot(spark, store)
     ingest_stream(spark, f"{landing}/part-*", src, store, ckpt, max_files_per_trigger=1)
@@ -118,6 +135,31 @@ def test_stored_partitions_are_pruned(spark, data_root, scratch):
         assert found.count() == store.read_on_disk(name).where(F.col(part).isin(values)).count() > 0
 
 
+def test_a_time_span_skips_stored_partitions(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    import_tables(spark, src, scratch, ["books", "candles"])
+    start, end = dt.datetime(2025, 10, 20, 12), dt.datetime(2025, 11, 1)
+    for table, time, part in (("candles", "timeOpen", "open_month"), ("books", "TimeStamp", "snapshot_day")):
+        found = read_table(spark, scratch, table, ["marketID", time], start=start, end=end)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"PartitionFilters: \[\(isnull\({part}#\d+\) OR \({part}#\d+ >= 2025-10", plan)
+        whole = Tables(spark, src).read(table).where(f"{time} >= '2025-10-20 12:00:00' AND {time} < '2025-11-01'")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.select("marketID", time).collect()))
+    with pytest.raises(ValueError):
+        read_table(spark, src, "markets", start=start)
+
+
+def test_only_a_stream_keeps_newer_configs(spark):
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MARKET_CONFIG.fields)
+    def config(market, lot, day):
+        return (market, 1, lot, 1, 1, 1, 1, dt.datetime(2024, 1, day))
+
+    stored = spark.createDataFrame([config(1, 10, 5), config(2, 10, 1)], columns)
+    latest = spark.createDataFrame([config(1, 20, 3), config(3, 20, 3)], columns)
+    for keep, lots in ((False, {1: 20, 2: 10, 3: 20}), (True, {1: 10, 2: 10, 3: 20})):
+        assert {r.marketID: r.lotsize for r in collect.merge_configs(stored, latest, keep).collect()} == lots
+
+
 def _bars(spark, rows):
     return spark.createDataFrame(
         [(m, day, day, *[v] * 6) for m, day, v in rows],
