@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import materialize, read_documents, slices
-from marketlake.llm.tokens import encoder, read_vocabulary, vocabulary_path
+from marketlake.llm.tokens import ENCODED_BYTES, encoder, read_vocabulary, vocabulary_path
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 BLOCK_PIECES = 20_000
@@ -118,7 +118,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(rules.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(coder.counts(part.column("text")) + 1)], names=[id_col, "n_tokens"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(count, f"`{id_col}` long, n_tokens long")

@@ -3,7 +3,8 @@
 The corpus is one sequence of ids in ascending order of document id, cut into
 files by ranges of ids. A file set has the same stem:
 
-- ``<stem>.ids``: little-endian unsigned 32-bit token ids, nothing else;
+- ``<stem>.ids``: little-endian unsigned token ids, nothing else, of the least
+  width that holds the vocabulary (2 or 4 bytes, ``id_bytes`` in the manifest);
 - ``<stem>.offsets``: little-endian unsigned 64-bit offsets into them, one per
   document and one for the end;
 - ``<stem>.docs``: little-endian signed 64-bit document ids (the least value
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import read_documents, slices
-from marketlake.llm.tokens import encoder, read_vocabulary, vocabulary_path
+from marketlake.llm.tokens import ENCODED_BYTES, encoder, read_vocabulary, vocabulary_path
 from marketlake.session import checkpoint_dir
 
 NO_ID = np.iinfo(np.int64).min
@@ -51,24 +52,25 @@ def write_token_files(docs: DataFrame, vocabulary: str, out_dir: str, end_id: in
         stem, ids_so_far, docs_so_far = uuid.uuid4().hex, 0, 0
         fs.create_dir(folder, recursive=True)
         coder = encoder(rules.value)
+        id_bytes = 2 if max(end_id, len(coder.widths) - 1) < 1 << 16 else 4
         with fs.open_output_stream(f"{folder}/{stem}.ids") as ids_out, fs.open_output_stream(f"{folder}/{stem}.offsets") as offsets_out, fs.open_output_stream(f"{folder}/{stem}.docs") as docs_out:
             offsets_out.write(np.zeros(1, "<u8").tobytes())
             for batch in batches:
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", ENCODED_BYTES):
                     ids, ends = coder.encode(part.column("text"))
                     ids = np.insert(ids, ends[1:], end_id)
                     ends = ends[1:] + np.arange(1, part.num_rows + 1)
-                    ids_out.write(ids.astype("<u4").tobytes())
+                    ids_out.write(ids.astype(f"<u{id_bytes}").tobytes())
                     offsets_out.write((ends + ids_so_far).astype("<u8").tobytes())
                     docs_out.write(part.column("id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
                     ids_so_far += len(ids)
                     docs_so_far += part.num_rows
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "stem": [stem], "docs": [docs_so_far], "tokens": [ids_so_far]})
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "stem": [stem], "id_bytes": [id_bytes], "docs": [docs_so_far], "tokens": [ids_so_far]})
 
     written = (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange("id").sortWithinPartitions("id", "text")
-        .mapInArrow(write, "part long, stem string, docs long, tokens long")
+        .mapInArrow(write, "part long, stem string, id_bytes long, docs long, tokens long")
     )
     manifest = f"{out_dir}/manifest.parquet"
     written.where("docs > 0").write.parquet(manifest + "/sizes")
@@ -88,22 +90,23 @@ def read_token_files(manifest: DataFrame, out_dir: str, id_col: str = "doc_id")
     """One row per stored document: its id, first token, token count and checksum.
 
     ``start`` counts the tokens of all documents before it and ``ids_crc32`` is
-    the CRC-32 of its stored bytes, end id included.
+    the CRC-32 of its ids, end id included, as unsigned 32-bit integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, folder = pafs.FileSystem.from_uri(out_dir)
-        for stem, first in (pair for b in batches for pair in zip(b.column("stem").to_pylist(), b.column("first_token").to_pylist(), strict=True)):
-            ids, ends, docs = (_mapped(fs, f"{folder}/{stem}.{kind}", dtype) for kind, dtype in (("ids", "<u4"), ("offsets", "<u8"), ("docs", "<i8")))
+        for stem, first, id_bytes in (row.values() for b in batches for row in b.to_pylist()):
+            ids, ends, docs = (_mapped(fs, f"{folder}/{stem}.{kind}", dtype) for kind, dtype in (("ids", f"<u{id_bytes}"), ("offsets", "<u8"), ("docs", "<i8")))
             for at in range(0, len(docs), _READ_DOCS):
                 own, bounds = np.array(docs[at : at + _READ_DOCS]), np.array(ends[at : at + _READ_DOCS + 1], np.int64)
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own, mask=own == NO_ID), pa.array(bounds[:-1] + first), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())],
                     names=[id_col, "start", "n_tokens", "ids_crc32"],
                 )
 
-    spread = manifest.select("stem", "first_token").repartition("stem")
+    # A number of its own keeps Spark from merging these few short rows, and so the reading of all files, into one task.
+    spread = manifest.select("stem", "first_token", "id_bytes").repartition(max(1, manifest.count()), "stem")
     return spread.mapInArrow(read, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -3,12 +3,14 @@
 Byte-level BPE never merges across the start of a white-space run, so a text's
 ids are those of its chunks, each a white-space run with the word after it,
 laid end to end. Most chunks repeat, and each distinct one is encoded once per
-worker. Texts with white space outside ASCII, and all texts of vocabularies
+worker, many in one go: ids know how many bytes they stand for, which tells the
+chunks apart again. Texts with white space outside ASCII, and all texts of vocabularies
 that split differently, are encoded whole.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 
@@ -21,6 +23,12 @@ from marketlake.llm.batches import SPACE, positions, text_bytes
 
 # White space outside ASCII, where a text could be cut inside a run.
 _OTHER_SPACES = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# A chunk that can be encoded between others: white space, then a word.
+_BETWEEN = r"^[\t-\r ]+[^\t-\r " + _OTHER_SPACES[1:-1] + "]+$"
+# Chunks encoded in one go.
+_TOGETHER = 100
+# Text bytes to encode at once: larger slices repeat fewer chunks.
+ENCODED_BYTES = 4 << 20
 # Chunks and ids kept per worker before the memory starts afresh.
 _MOST_CHUNKS, _MOST_IDS = 400_000, 8_000_000
 
@@ -47,6 +55,12 @@ class Encoder:
             and not rules.get("normalizer") and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules.get("added_tokens", []))
         )
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        # A letter of a byte-level token stands for one byte; added tokens are plain text.
+        self.widths = np.zeros(max(names.values()) + 1, np.int64)
+        self.widths[list(names.values())] = [len(name) for name in names]
+        for added in rules.get("added_tokens", []):
+            self.widths[added["id"]] = len(added["content"].encode())
         self._forget()
 
     def _forget(self) -> None:
@@ -55,11 +69,18 @@ class Encoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, chunks: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)]
-        for chunk, ids in zip(chunks, found, strict=True):
-            self.known[chunk] = len(self.lengths)
-            self.lengths.append(len(ids))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+        if not chunks:
+            return
+        fit = pc.match_substring_regex(pa.array(chunks, pa.large_binary()).cast(pa.large_string()), _BETWEEN).to_pylist() if self.chunked else [False] * len(chunks)
+        joined, alone = list(itertools.compress(chunks, fit)), [c for c, f in zip(chunks, fit, strict=True) if not f]
+        texts = [b"".join(joined[i : i + _TOGETHER]).decode() for i in range(0, len(joined), _TOGETHER)]
+        found = self.tokenizer.encode_batch_fast([*texts, *(c.decode() for c in alone)], add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(x.ids for x in found), np.uint32)
+        ends = np.cumsum(self.widths[ids[: sum(map(len, found[: len(texts)]))]])
+        last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))))
+        self.known.update(zip([*joined, *alone], itertools.count(len(self.lengths))))
+        self.lengths += np.diff(last, prepend=-1).tolist() + [len(x) for x in found[len(texts) :]]
+        self.ids = np.concatenate([self.ids, ids])
 
     def lookup(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk of all texts its number in this memory, and the first chunk of each text."""
