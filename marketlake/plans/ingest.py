@@ -279,6 +279,29 @@ def dedupe_books(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.read("books")
 
 
+def thin_books(spark: SparkSession, store_dir: str, keep_days: int = 30) -> DataFrame:
+    """Keep of each older day only every market's last book; return all books left.
+
+    The ``keep_days`` days before that of the newest snapshot stay whole. Older
+    days are read once, and only those with a book to drop are rewritten, so a
+    second run changes nothing.
+    """
+    store = Tables(spark, store_dir)
+    store.finish_rewrites()
+    newest = store.read("books").agg(F.max(utc_day("TimeStamp"))).first()[0]
+    if newest is None:
+        return store.read("books")
+    day = F.col(schemas.BOOKS_PARTITION)
+    last = store.read_on_disk("books").where(day < F.date_sub(F.lit(newest), keep_days)).groupBy("marketID", schemas.BOOKS_PARTITION).agg(
+        F.min("TimeStamp").alias("first"), F.max("TimeStamp").alias("TimeStamp")
+    )
+    days = _values(last.where(F.col("first") < F.col("TimeStamp")), schemas.BOOKS_PARTITION)
+    if days:
+        kept = store.read_on_disk("books", days).join(last.select("marketID", "TimeStamp"), ["marketID", "TimeStamp"], "left_semi")
+        store.overwrite_partitions("books", kept)
+    return store.read("books")
+
+
 # --- the collection pass ------------------------------------------------------------
 
 

@@ -211,6 +211,33 @@ def book_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def market_overview(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Every stored market with its last rate, daily change, recent USD volume and best bid and ask.
+
+    ``change`` compares the last close with that of the bar opened exactly one
+    day earlier. ``volume_usd`` covers the bars opened less than ``days`` before
+    the newest bar of all markets. Markets without bars or books have NULLs there.
+    Facts are reduced to one row per market before they meet the markets.
+    """
+    t = Tables(spark, tables_dir)
+    facts = views.candle_facts(t.read("candles"), t.read("markets"), t.read("market_config"))
+    newest = t.read("candles").agg(F.max("timeOpen").alias("_newest"))
+    valued = views.convert_value_usd(facts, t.read("asset_metrics")).join(newest, F.lit(True))
+    recent = F.col("timeOpen") > F.col("_newest") - F.make_dt_interval(F.lit(days))
+    bars = valued.groupBy("marketID").agg(
+        F.max(F.struct("timeOpen", "close")).alias("last"), F.coalesce(F.sum(F.when(recent, F.col("baseVolUSD"))), F.lit(0.0)).alias("volume_usd")
+    ).select("marketID", F.col("last.timeOpen").alias("last_open"), F.col("last.close").alias("last_rate"), "volume_usd")
+    day_before = t.read("candles").select("marketID", (F.col("timeOpen") + F.make_dt_interval(F.lit(1))).alias("last_open"), F.col("close").alias("_before"))
+    books = book_spread(spark, tables_dir).groupBy("marketID").agg(F.max(F.struct("TimeStamp", "best_bid", "best_ask")).alias("book"))
+    found = bars.join(day_before, ["marketID", "last_open"], "left").join(books, "marketID", "full")
+    named = _with_market_names(t, t.read("markets").select(F.col("ID").alias("marketID")))
+    return named.select("marketID", "exchange", "market").join(found, "marketID", "left").select(
+        F.col("marketID").alias("ID"), "exchange", "market", "last_open", "last_rate",
+        (F.try_divide(F.col("last_rate").cast("double"), F.col("_before").cast("double")) - 1).alias("change"), "volume_usd",
+        F.col("book.TimeStamp").alias("book_time"), "book.best_bid", "book.best_ask",
+    )
+
+
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC days without a stored bar inside each market's span of bars.
 
@@ -272,3 +299,23 @@ SELECT day, market, coalesce(sum(v), 0.0) AS baseVolUSD
 FROM valued WHERE market IS NOT NULL
 GROUP BY day, market
 """
+
+_VALUED = DAILY_USD_VOLUME_SQL[: DAILY_USD_VOLUME_SQL.index("SELECT day, market")]
+
+# The same overview; bars are valued by the statements of the daily report.
+MARKET_OVERVIEW_SQL = _VALUED.replace("SELECT m.name AS market,", "SELECT m.name AS market, c.marketID,").replace("SELECT m.market,", "SELECT m.market, m.marketID, m.t,") + """,
+volume AS (
+  SELECT marketID, coalesce(sum(v) FILTER (t > (SELECT max(timeOpen) FROM candles) - INTERVAL 7 DAY), 0.0) AS volume_usd
+  FROM valued GROUP BY marketID
+),
+last AS (SELECT * FROM candles QUALIFY row_number() OVER (PARTITION BY marketID ORDER BY timeOpen DESC) = 1),
+book AS (
+  SELECT marketID, TimeStamp, max(rate) FILTER (side = 'buy') AS best_bid, min(rate) FILTER (side = 'sell') AS best_ask
+  FROM (SELECT * FROM books QUALIFY TimeStamp = max(TimeStamp) OVER (PARTITION BY marketID)) GROUP BY ALL
+)
+SELECT m.ID, e.name AS exchange, m.name AS market, l.timeOpen AS last_open, l.close AS last_rate,
+       l.close::DOUBLE / nullif(p.close, 0) - 1 AS change, v.volume_usd, b.TimeStamp AS book_time, b.best_bid, b.best_ask
+FROM markets m LEFT JOIN exchanges e ON e.ID = m.exchangeID LEFT JOIN last l ON l.marketID = m.ID
+LEFT JOIN candles p ON p.marketID = m.ID AND p.timeOpen = l.timeOpen - INTERVAL 1 DAY
+LEFT JOIN volume v ON v.marketID = m.ID LEFT JOIN book b ON b.marketID = m.ID
+"""

@@ -8,7 +8,7 @@ with a large share of all rows doesn't gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import asset_root, to_units, utc_day
@@ -161,6 +161,48 @@ def resample_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arbitrage_windows(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """When a pair could be bought on one market and sold on another at a profit.
+
+    Every market offers its latest snapshot of each window. Markets with equal
+    symbols are traded together, without fees: from the lowest 'sell' levels to
+    the highest 'buy' levels while the latter pay more. That is the largest
+    quantity that some rate can match: offered at or below it, and wanted above
+    it. A market whose own best rates cross is faulty and left out.
+    """
+    t = Tables(spark, tables_dir)
+    pairs = t.read("markets").select(F.col("ID").alias("marketID"), "base", "quote")
+    span = minutes * 60_000_000
+    books = t.read("books").where("qty > 0").repartition("marketID", "TimeStamp").distinct().join(pairs, "marketID")
+    start = F.timestamp_micros(F.floor(F.unix_micros("TimeStamp") / span) * span)
+    sell, buy = F.col("side") == "sell", F.col("side") == "buy"
+    best = {"lowest": F.min(F.when(sell, F.col("rate"))), "highest": F.max(F.when(buy, F.col("rate")))}
+    snapshots = books.groupBy(start.alias("start"), "marketID", "TimeStamp").agg(*[x.alias(name) for name, x in best.items()])
+    latest = snapshots.groupBy("start", "marketID").agg(F.max(F.struct("TimeStamp", "lowest", "highest")).alias("last")).select("start", "marketID", "last.*")
+    offers = books.join(latest.where("lowest IS NULL OR highest IS NULL OR highest < lowest").select("start", "marketID", "TimeStamp"), ["marketID", "TimeStamp"])
+
+    traded = ["start", "base", "quote"]
+    crossed = offers.groupBy(*traded).agg(*[x.alias(name) for name, x in best.items()]).where("highest > lowest")
+    amount = F.col("qty").cast("decimal(38,0)")
+    levels = offers.join(crossed.select(*traded), traded).select(*traded, "marketID", "side", "rate", amount.alias("qty"))
+    up_to = Window.partitionBy(*traded).orderBy("rate")  # rows of equal rate count together
+    offered = F.coalesce(F.sum(F.when(sell, F.col("qty"))).over(up_to), F.lit(0))
+    wanted = F.coalesce(F.sum(F.when(buy, F.col("qty"))).over(Window.partitionBy(*traded)), F.lit(0)) - F.coalesce(F.sum(F.when(buy, F.col("qty"))).over(up_to), F.lit(0))
+    matched = levels.withColumn("matched", F.least(offered, wanted)).withColumn("total", F.max("matched").over(Window.partitionBy(*traded)))
+    turn = Window.partitionBy(*traded, "side").orderBy(F.when(sell, F.col("rate")).asc(), F.col("rate").desc(), "marketID", "qty")
+    before = F.coalesce(F.sum("qty").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    taken = matched.withColumn("taken", F.greatest(F.lit(0), F.least(F.col("qty"), F.col("total") - before)))
+
+    def mean(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("taken").cast("double") * F.col("rate"))) / F.first("total").cast("double")
+
+    return taken.groupBy(*traded).agg(
+        F.first("total").cast("bigint").alias("qty"), mean(sell).alias("buy_rate"), mean(buy).alias("sell_rate"),
+        F.min(F.when(sell, F.struct("rate", "marketID")))["marketID"].alias("buy_market"),
+        F.min(F.when(buy, F.struct((-F.col("rate")).alias("order"), "marketID")))["marketID"].alias("sell_market"),
+    )
+
+
 # --- the same results in DuckDB SQL over the tables ------------------------------
 
 EXECUTION_COST_SQL = """
@@ -253,3 +295,34 @@ SELECT period, marketID, start, arg_min(open, timeOpen) AS open, max(high) AS hi
        sum(quoteVolume)::DECIMAL(38,0) AS quoteVolume, count(*) AS bars
 FROM spans GROUP BY period, marketID, start
 """
+
+ARBITRAGE_WINDOWS_SQL = """
+WITH levels AS (
+  SELECT DISTINCT b.*, m.base, m.quote, time_bucket(INTERVAL 10 MINUTE, timezone('UTC', b.TimeStamp)) AS start
+  FROM books b JOIN markets m ON m.ID = b.marketID WHERE b.qty > 0
+),
+latest AS (SELECT * FROM levels QUALIFY TimeStamp = max(TimeStamp) OVER (PARTITION BY start, marketID)),
+sound AS (
+  SELECT * FROM latest WINDOW w AS (PARTITION BY start, marketID)
+  QUALIFY coalesce(max(rate) FILTER (side = 'buy') OVER w < min(rate) FILTER (side = 'sell') OVER w, true)
+),
+placed AS (
+  SELECT *, sum(qty) OVER (PARTITION BY start, base, quote, side
+    ORDER BY CASE WHEN side = 'sell' THEN rate ELSE -rate END, marketID, qty ROWS UNBOUNDED PRECEDING) AS upto
+  FROM sound
+),
+trades AS (
+  SELECT s.start, s.base, s.quote, least(s.upto, b.upto) - greatest(s.upto - s.qty, b.upto - b.qty) AS q, s.rate AS paid, b.rate AS got
+  FROM placed s JOIN placed b ON s.start = b.start AND s.base = b.base AND s.quote = b.quote
+   AND s.side = 'sell' AND b.side = 'buy' AND b.rate > s.rate
+   AND least(s.upto, b.upto) > greatest(s.upto - s.qty, b.upto - b.qty)
+),
+best AS (
+  SELECT start, base, quote, arg_min(marketID, (rate, marketID)) FILTER (side = 'sell') AS buy_market,
+         arg_min(marketID, (-rate, marketID)) FILTER (side = 'buy') AS sell_market
+  FROM sound GROUP BY ALL
+)
+SELECT timezone('UTC', start) AS start, base, quote, sum(q)::BIGINT AS qty, sum(q::DOUBLE * paid) / sum(q) AS buy_rate,
+       sum(q::DOUBLE * got) / sum(q) AS sell_rate, any_value(buy_market) AS buy_market, any_value(sell_market) AS sell_market
+FROM trades JOIN best USING (start, base, quote) GROUP BY start, base, quote
+"""

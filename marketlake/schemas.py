@@ -110,6 +110,9 @@ REJECTS = _struct(
 # One row each time a micro-batch of the stream wrote a landed response.
 WRITE_LOG = _struct(("batch_id", LongType()), ("payload_id", LongType()), ("written_at", TimestampType()))
 
+# Rows of a merged store whose market that store itself doesn't know.
+MERGE_REJECTS = _struct(("table", StringType()), ("marketID", LongType()), ("time", TimestampType()))
+
 # --- landed inputs -------------------------------------------------------------
 
 PAYLOADS = _struct(
@@ -146,7 +149,7 @@ INPUTS = {
     "asset_metrics": ASSET_METRICS,
 }
 
-ALL_TABLES = {**STORED, **INPUTS, "rejects": REJECTS, "write_log": WRITE_LOG}
+ALL_TABLES = {**STORED, **INPUTS, "rejects": REJECTS, "write_log": WRITE_LOG, "merge_rejects": MERGE_REJECTS}
 
 # --- payload bodies, as typed extraction targets ---------------------------------
 

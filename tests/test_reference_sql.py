@@ -59,6 +59,8 @@ def test_every_reference_has_a_job():
     (trading.implied_prices, trading.IMPLIED_PRICES_SQL),
     (trading.consolidated_prices, trading.CONSOLIDATED_PRICES_SQL),
     (trading.resample_candles, trading.RESAMPLE_CANDLES_SQL),
+    (trading.arbitrage_windows, trading.ARBITRAGE_WINDOWS_SQL),
+    (reports.market_overview, reports.MARKET_OVERVIEW_SQL),
     (health.stream_lag, health.STREAM_LAG_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_report_equals_the_sql_beside_it(spark, data_root, folder, job, sql):
