@@ -7,6 +7,7 @@ batch at once, so tasks spend no Python time per word.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,20 +40,22 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared folder.
+    """Cut lineage: write the rows to the session's shared folder and read them again.
 
-    The shuffle files behind it go at once, so that a job of many steps never
-    holds those of all its steps on the executors' disks.
+    The shuffle files behind them go at once, so that a job of many steps never
+    holds those of all its steps on the executors' disks. Spark knows the size of
+    what was written and joins small results without a shuffle.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    folder = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
     before = spark.conf.get(_CLEAN_SHUFFLES)
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
         # A new frame, as the setting counts when a frame is made.
-        return df.select("*").checkpoint(eager=True)
+        df.select("*").write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,8 @@ signature are compared with the band's leader, never with each other, so a huge
 group of copies makes a number of pairs in proportion to its size. Pairs are
 verified by the Jaccard similarity of their shingle sets, and classes are the
 connected components of what is left. Bands that still hold several classes get
-other leaders until a round adds nothing, which joins up large groups. A link
-could still hide between two documents that are both unlike every leader, so
+other leaders while that links many, which joins up large groups. A link can
+still hide between two documents that are both unlike every leader, so
 what such bands hold is compared once more by a prefix join: in sets ordered by
 how rare their shingles are, two similar ones share one of the first few. It
 names every similar pair, and pairs of one class are left out.
@@ -22,6 +22,7 @@ names every similar pair, and pairs of one class are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,52 +116,73 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates between linking a node's larger and its smaller neighbours to the
     least one, which ends after about as many steps as the logarithm of the
-    longest path. Every step is a checkpoint of rows of two ids.
+    longest path, once no node is linked both to a smaller and to a larger one.
+    Every step writes rows of two ids.
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
-    seen = None
-    while True:
+    while not edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").isEmpty() or edges.count() > edges.select("u").distinct().count():
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*")
         edges = materialize(small.where("u <> v").distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("class")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("class")).distinct())
-        seen = state
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("class")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("class")).distinct())
 
 
 def open_pairs(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of different classes among which is every one that reaches ``similarity``.
 
-    ``sets`` has ``node, shingles`` and ``classes`` has ``node, class``. Of two
-    similar sets, the larger has a shared shingle within its first
-    ``1 - similarity`` and the smaller within a still shorter part, in any order
-    that all sets keep. Rare shingles come first, so what a template gives to
-    thousands of texts is met only by texts that hold little else.
+    ``sets`` has ``node, shingles`` and ``classes`` has ``node, class``. Sets of
+    ``m`` and ``n`` shingles are similar if they share ``o = s / (1 + s) * (m + n)``.
+    In any order that all sets keep, they then have a common shingle with ``o - 1``
+    or more after it in both. Rare shingles come first, so texts that have no more
+    than a template in common are paired only if it makes them all but similar.
+
+    The needed overlap depends on both sizes, so sizes are part of the join key,
+    in steps of two percent, and exact ones are compared in the join.
     """
-    def first(size: Column, share: float) -> Column:
-        # The margin keeps rounding from making a part too short.
-        return size - F.ceil(size * share - 1e-6) + 1
+    step = math.log(1.02)
+
+    def step_of(size: Column) -> Column:
+        return F.floor(F.ln(size) / step + 1e-9).cast("int")
+
+    def overlap(a: Column, b: Column) -> Column:
+        # The margin keeps rounding from asking for too much.
+        return F.ceil(similarity / (1 + similarity) * (a + b) - 1e-6)
 
     own = sets.join(classes, "node").select("node", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # Shingles of one class alone link nothing; they take the first places.
     counts = own.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("shingle", "n")
     ordered = own.join(counts, "shingle").groupBy("node", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
-    placed = materialize(ordered.select("node", "class", "size", F.posexplode("ordered").alias("i", "of"), (F.col("size") - F.size("ordered")).alias("before")).select(
-        "node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("before") + F.col("i")).alias("place")
-    ).where(F.col("place") < first(F.col("size"), similarity)))
-    large = placed.select("shingle", F.col("class").alias("class_a"), F.col("node").alias("a"), F.col("size").alias("size_a"))
-    small = placed.where(F.col("place") < first(F.col("size"), 2 * similarity / (1 + similarity))).select(
-        "shingle", F.col("class").alias("class_b"), F.col("node").alias("b"), F.col("size").alias("size_b")
-    )
+    # left: the shingles from this one on.
+    placed = materialize(ordered.select("node", "class", "size", F.posexplode("ordered").alias("i", "of"), F.size("ordered").alias("shared")).select(
+        "node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("shared") - F.col("i")).alias("left")
+    ).where(F.col("left") >= overlap(F.col("size"), similarity * F.col("size"))))
+
+    def side(name: str, first: Column, last: Column) -> DataFrame:
+        """Rows for each step that the other set's size can be in, as long as enough shingles are left."""
+        least = F.exp(F.col("other") * step) * (1 - 1e-6)
+        rows = placed.select("*", step_of(F.col("size")).alias("own"), F.explode(F.sequence(step_of(first), step_of(last))).alias("other")).where(
+            F.col("left") >= overlap(F.col("size"), F.when(F.col("other") == F.col("own"), F.least(least, "size")).otherwise(least))
+        )
+        large, small = ("own", "other") if name == "a" else ("other", "own")
+        return rows.select(
+            "shingle", F.col(large).alias("large"), F.col(small).alias("small"), *(F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "size", "left"))
+        )
+
+    size, key = F.col("size"), ["shingle", "large", "small"]
+    large, small = side("a", F.greatest(F.lit(1), similarity * size), size), side("b", size, size / similarity)
+    enough = F.least("left_a", "left_b") >= overlap(F.col("size_a"), F.col("size_b"))
+
+    def of_class(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*key, f"class_{name}").agg(F.min(f"size_{name}").alias(f"size_{name}"), F.max(f"left_{name}").alias(f"left_{name}"))
+
     # Classes are paired before their members, so members of one class never meet.
-    met = large.select("shingle", "class_a").distinct().join(small.select("shingle", "class_b").distinct(), "shingle").where("class_a <> class_b")
-    return large.join(met, ["shingle", "class_a"]).join(small, ["shingle", "class_b"]).where(
-        (F.struct("size_b", "b") < F.struct("size_a", "a")) & (F.col("size_b") >= similarity * F.col("size_a") - 1e-6)
-    ).select("a", "b").distinct()
+    met = of_class(large, "a").join(of_class(small, "b"), key).where((F.col("class_a") != F.col("class_b")) & enough).select(*key, "class_a", "class_b")
+    return large.join(met, [*key, "class_a"]).join(small, [*key, "class_b"]).where(
+        (F.struct("size_b", "node_b") < F.struct("size_a", "node_a")) & enough
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,37 +208,38 @@ def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id
     )
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        return materialize(
-            pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .where(both >= similarity * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
-        )
-
-    links, classes, turn = None, None, 0
+        """The pairs that are similar. Only the sets of candidates are shuffled while those are few."""
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+        of = sets.join(ends, "node").groupBy("a", "b").agg(F.collect_list("shingles").alias("of"))
+        both = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1]))
+        return materialize(of.where(both >= similarity * (F.size(F.col("of")[0]) + F.size(F.col("of")[1]) - both)).select("a", "b"))
+
+    def open_bands(classes: DataFrame) -> DataFrame:
+        """Members of bands that hold several classes, with their class."""
+        placed = shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        mixed = placed.groupBy("band").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("band")
+        return placed.join(mixed, "band")
+
+    # At first each node meets one leader only: the least node that leads one of its bands.
+    leaders = shared.groupBy("band").agg(F.min("node").alias("lead"))
+    pairs = shared.join(leaders, "band").groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b")).where("a <> b")
+    links, turn = None, 0
     while True:
-        # The first leader is the least node, the same one in most bands of a group; later ones are drawn by hash.
-        rank = F.struct(F.lit(0), F.col("node")) if turn == 0 else F.struct(F.xxhash64(F.lit(turn), "node", "band"), F.col("node"))
-        placed = shared if classes is None else shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        if classes is not None:
-            mixed = placed.groupBy("band").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("band")
-            placed = placed.join(mixed, "band")
-        leaders = placed.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), *([] if classes is None else ["class"]))).alias("lead"))
-        pairs = placed.join(leaders, "band").where(F.col("node") != F.col("lead.rank.node"))
-        if classes is not None:
-            pairs = pairs.where(F.col("class") != F.col("lead.class"))
-        pairs = pairs.select(F.greatest("node", "lead.rank.node").alias("a"), F.least("node", "lead.rank.node").alias("b")).distinct()
-        found = similar(pairs)
-        if turn and found.isEmpty():
-            break
+        tried = materialize(pairs)
+        found = similar(tried)
         links = found if links is None else links.unionByName(found)
-        classes = connected(links)
-        turn += 1
-    # The last leaders were compared with all others of their band, which leaves the pairs among those.
-    rest = placed.join(leaders, "band").where(F.col("node") != F.col("lead.rank.node")).select("band", "node", "class")
-    mixed = rest.groupBy("band").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("band")
-    unsettled = materialize(rest.join(mixed, "band").select("node", "class").distinct())
+        classes, turn = connected(links), turn + 1
+        if found.count() * 10 < tried.count() or tried.isEmpty():
+            break  # more leaders would add little; the exact join below settles the rest
+        placed = materialize(open_bands(classes))
+        drawn = F.struct(F.xxhash64(F.lit(turn), "node", "band"), F.col("node").alias("node"), F.col("class").alias("class"))
+        leaders = placed.groupBy("band").agg(F.min(drawn).alias("lead"))
+        pairs = placed.join(leaders, "band").where(F.col("class") != F.col("lead.class")).select(
+            F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b")
+        ).distinct()
+    unsettled = materialize(open_bands(classes).select("node", "class").distinct())
     if not unsettled.isEmpty():
-        found = similar(open_pairs(sets, unsettled, similarity))
+        found = similar(materialize(open_pairs(sets, unsettled, similarity)))
         if not found.isEmpty():
             classes = connected(links.unionByName(found))
     return signed.select("id", "content").join(nodes.select("content", "node"), "content", "left").join(classes, "node", "left").select(

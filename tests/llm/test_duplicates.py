@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketlake.llm import decontaminate, near_duplicates, repeated_spans
 from tests.llm.conftest import prose
@@ -45,6 +46,28 @@ def test_links_between_texts_of_one_template(make_docs):
     assert found == {i: i if i < 200 else i - i % 2 for i in range(224)}
 
 
+def test_texts_of_one_template_are_no_candidates(spark):
+    """Sets that share 84 of 100 shingles are about 0.72 alike, however many there are."""
+    for n in (200, 1000):
+        sets = [(i, list(range(84)) + [1000 * (i + 1) + k for k in range(16)]) for i in range(n)]
+        sets += [(n, list(range(84)) + [5_000_000 + k for k in range(16)]), (n + 1, list(range(84)) + [5_000_000 + k for k in range(14)])]
+        table = spark.createDataFrame(sets, "node long, shingles array<long>")
+        pairs = near_duplicates.open_pairs(table, table.select("node", F.col("node").alias("class")), 0.8)
+        assert [tuple(r) for r in pairs.collect()] == [(n, n + 1)]
+
+
+def test_candidates_hold_every_similar_pair(spark):
+    draw = random.Random(9)
+    sets = [set(draw.sample(range(40), draw.randint(1, 39))) for _ in range(150)]
+    sets += [s ^ set(draw.sample(range(40), draw.randint(0, 5))) for s in sets]
+    sets = [s or {1} for s in sets]
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    classes = table.select("node", (F.col("node") % 150).alias("class"))
+    found = {frozenset(r) for r in near_duplicates.open_pairs(table, classes, 0.8).collect()}
+    similar = {frozenset((a, b)) for a in range(300) for b in range(a) if a % 150 != b % 150 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert similar and similar <= found
+
+
 def test_a_passage_repeated_often_hides_no_link(make_docs):
     texts = []
     for i in range(3):
@@ -132,6 +155,36 @@ def test_leaks_survive_substitutions_and_clean_documents_stay(spark, make_docs):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_long_item_leaks_by_a_passage_but_not_by_a_phrase(spark, make_docs):
+    common = ["the", "of", "and", "to"]  # words that line up by chance over a long item
+    draw = random.Random(8)
+
+    def text(seed: int, n: int) -> list[str]:
+        return [draw.choice(common) if draw.random() < 0.4 else w for w in prose(seed, n).split()]
+
+    item = text(70, 3000)
+    phrase, passage = item[1500:1512], item[2000:2050]
+    for i in (9, 24, 40):
+        passage[i] = "other"
+    docs = [text(i, 3000) for i in range(6)]
+    for words in docs:
+        words[1400:1412] = phrase
+    docs += [text(20, 100) + passage + text(21, 100), passage, item[:60], item[-45:], item[:20]]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, prose(71, 30))], "item_id long, text string")
+    found = decontaminate.find_leaks(make_docs([" ".join(d) for d in docs]), items).collect()
+    # Brute force: the best window of 50 item words at any alignment.
+    def best(words: list[str]) -> int:
+        most = 0
+        for shift in range(-len(item) + 1, len(words)):
+            same = np.array([0 <= i + shift < len(words) and item[i] == words[i + shift] for i in range(max(0, -shift), min(len(item), len(words) - shift))], int)
+            most = max(most, int(np.convolve(same, np.ones(50, int)).max()))
+        return most
+
+    assert [best(words) for words in docs[6:]] == [47, 47, 50, 45, 20]
+    assert {r.doc_id: r.item_id for r in found} == {6: 1, 7: 1, 8: 1, 9: 1}
+    assert all(25 <= r.matched_words <= 50 for r in found)
+
+
 def test_short_items_leak_as_exact_copies(spark, make_docs):
     short, word = prose(60, 6), "zzyzx"
     changed = " ".join([*short.split()[:5], "other"])
