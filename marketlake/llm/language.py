@@ -18,6 +18,7 @@ held in a fixed number of buckets, so the model grows with the languages only.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ MOST_LANGUAGES = 1000
 _CELLS = 1 << 22
 # Documents of a suffix or host that weigh as much as the level above it.
 PRIOR_DOCUMENTS = 20.0
+# Parts that the documents of a host are dealt into where they are shuffled.
+HOST_PARTS = 16
 
 
 @dataclass
@@ -131,11 +134,12 @@ def identify(docs: DataFrame, evidence: Evidence, least_confidence: float = 0.5,
     is accepted. Repeated rows are judged alike. An existing column named
     ``identified`` is replaced.
     """
-    rows = docs.select(
-        F.struct(*(docs[c] for c in docs.columns if c != "identified")).alias("row"), F.coalesce(evidence.text, F.lit("")).alias("text"),
-        evidence.declared.alias("declared"), evidence.host.alias("host"), evidence.suffix.alias("suffix"),
-    )
-    languages, logs = learn_words(rows.select("text", "declared"))
+    text = F.coalesce(evidence.text, F.lit("")).alias("text")
+    beside = evidence.declared.alias("declared"), evidence.host.alias("host"), evidence.suffix.alias("suffix")
+    whole = F.struct(*(docs[c] for c in docs.columns if c != "identified")).alias("row")
+    hashable = [docs[c] for c in docs.columns if "map<" not in docs.schema[c].dataType.simpleString()]
+    rows = docs.select(whole, *beside, F.pmod(F.xxhash64(*hashable), F.lit(HOST_PARTS)).cast("int").alias("part"))
+    languages, logs = learn_words(docs.select(text, beside[0]))
     if not languages:
         nothing = F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("fit"), F.lit(False).alias("accepted"))
         return rows.select("row.*", nothing.alias("identified"))
@@ -154,7 +158,7 @@ def identify(docs: DataFrame, evidence: Evidence, least_confidence: float = 0.5,
                 yield pa.RecordBatch.from_arrays([part.column("declared"), part.column("host"), part.column("suffix"), pa.array(language)], names=["declared", "host", "suffix", "language"])
 
     counts = materialize(
-        rows.select("text", "declared", "host", "suffix").mapInArrow(read, "declared string, host string, suffix string, language long")
+        docs.select(text, *beside).mapInArrow(read, "declared string, host string, suffix string, language long")
         .where("language >= 0").groupBy("declared", "host", "suffix", "language").agg(F.count("*").alias("n"))
     )
     overall = np.full(n, 1.0)
@@ -167,13 +171,20 @@ def identify(docs: DataFrame, evidence: Evidence, least_confidence: float = 0.5,
     hosts = _per_language(counts, ["host", "suffix"], n).join(suffixes, F.col("suffix").eqNullSafe(F.col("known_suffix"))).select(
         F.col("host").alias("known_host"), "known_suffix", F.when(F.col("host").isNull(), F.col("of_suffix")).otherwise(_lean("found", F.col("of_suffix"))).alias("prior")
     )
-    declared = _per_language(counts, ["declared"], n).where("declared is not null").select(
+    # Written, so that Spark knows their size: texts are shuffled only where hosts are too many to broadcast,
+    # and then the documents of one host are dealt into several parts.
+    hosts = materialize(hosts).select("*", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("known_part"))
+    declared = materialize(_per_language(counts, ["declared"], n).where("declared is not null").select(
         F.col("declared").alias("known_declared"),
         F.zip_with("found", F.array(*(F.lit(float(x)) for x in overall)), lambda a, b: (a + 0.5) / (b + 0.5)).alias("of_declared"),
+    ))
+    of_host = F.col("host").eqNullSafe(F.col("known_host")) & F.col("suffix").eqNullSafe(F.col("known_suffix")) & (F.col("part") == F.col("known_part"))
+    known = F.struct(F.coalesce("prior", everywhere).alias("prior"), F.coalesce("of_declared", F.array_repeat(F.lit(1.0), n)).alias("of_declared"), "row")
+    beyond = f"known_{uuid.uuid4().hex}"  # no column of the documents has this name
+    # The text is read off the row again, so that no shuffle carries it twice.
+    joined = rows.join(hosts, of_host, "left").join(declared, F.col("declared") == F.col("known_declared"), "left").select("row.*", known.alias(beyond)).select(
+        text, f"{beyond}.*"
     )
-    joined = rows.join(hosts, F.col("host").eqNullSafe(F.col("known_host")) & F.col("suffix").eqNullSafe(F.col("known_suffix")), "left").join(
-        declared, F.col("declared") == F.col("known_declared"), "left"
-    ).select("row", "text", F.coalesce("prior", everywhere).alias("prior"), F.coalesce("of_declared", F.array_repeat(F.lit(1.0), n)).alias("of_declared"))
 
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
