@@ -60,6 +60,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
+            # The page begins to show here, whatever was left open before.
+            self._open = [(name, node) for name, node in self._open if name not in HIDDEN and node >= 0]
             self._hidden = 0
             return
         if tag in INLINE:
@@ -72,6 +74,10 @@ class Page(HTMLParser):
             self._hidden += 1
             self._open.append((tag, self._open[-1][1]))
             return
+        if self._hidden:
+            if tag not in VOID:
+                self._open.append((tag, -1))  # no element of the page that shows
+            return
         self._flush()
         for i in range(len(self._open) - 1, 0, -1):
             name = self._open[i][0]
@@ -96,13 +102,15 @@ class Page(HTMLParser):
             return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
-                self._flush()
-                self._hidden -= sum(name in HIDDEN for name, _ in self._open[i:])
+                hidden = sum(name in HIDDEN for name, _ in self._open[i:])
+                if any(name not in HIDDEN and node >= 0 for name, node in self._open[i:]):
+                    self._flush()  # scripts and icons don't divide the text around them
+                self._hidden -= hidden
                 del self._open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if self._hidden <= 0:
+        if not self._hidden:
             self._text.append(data)
             if self._in_link:
                 self.links[self._open[-1][1]] = self.links.get(self._open[-1][1], 0) + len(data)

@@ -154,8 +154,13 @@ def decide(page: Page, likely: np.ndarray) -> np.ndarray:
 
 
 def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> tuple[list[Tree], list[float]] | None:
-    """Train on the texts of ``sample_pages`` pages, chosen by a hash of all; None without text."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("html")).limit(sample_pages).select("html").collect()
+    """Train on the texts of ``sample_pages`` different pages, chosen by a hash of all; None without text.
+
+    Hashes are compared first, so that only the pages chosen reach the driver.
+    """
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").select("html").collect()
     rows, labels = [], []
     sources = [texts for texts in ([text for _, text in Page(html).blocks] for html, in sample) if texts]
     for number in range(LAYOUTS if sources else 0):

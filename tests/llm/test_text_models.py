@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlake.llm import dom, language, line_quality, main_text, maxent
+from marketlake.llm.dom import Page
 from tests.llm.conftest import SCHEMA, prose
 
 # Made-up sentences in two invented languages.
@@ -100,3 +101,13 @@ def test_failing_lines_go_before_the_verdict(make_docs):
     found = {r.doc_id: r.quality for r in line_quality.clean_lines(docs).collect()}
     assert [found[i].kept for i in range(4)] == [True, False, False, True]
     assert found[0].text == good and tuple(found[0].faults) == (0, 1, 1)
+
+
+def test_scripts_and_icons_divide_no_paragraph():
+    """Made-up pages with tags in unusual places."""
+    def blocks(html: str) -> list[str]:
+        return [text for _, text in Page(html).blocks]
+
+    assert blocks("<p>a <script>x</script> b<svg><g>i</g></svg>c</p><p>d</p>") == ["a bc", "d"]
+    assert blocks("<head><title>t</title><body></head><script>var x</script><p>a<style>y</style></p>") == ["a"]
+    assert blocks("<head><script>x</script></head><body></noscript><template>z</template>a</body>") == ["a"]
