@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marketlake.llm import dom, language, line_quality, main_text, maxent
@@ -55,10 +56,58 @@ def test_class_model_is_a_probability_and_beats_frequencies(spark):
     n, v = 150 * 31, 11
     assert found[0].train_tokens == n
     assert np.isclose(found[201].base_score, 2 * np.log10(0.5) + np.log10(150.5) - 3 * np.log10(n + 0.5 * (v + 1)))
-    weights = np.random.default_rng(1).normal(size=(maxent.FEATURES, maxent.CLASSES))
+    weights = np.random.default_rng(1).normal(size=(10, 6))
     assert np.allclose(np.exp(maxent.class_log_probabilities(weights, np.array([[0, 5, 9]]))).sum(), 1)
 
 
+def test_last_word_chooses_among_the_words_of_a_class():
+    """Weights of pairs, held against a plain sum over all words of the class."""
+    share = np.array([0.4, 0.3, 0.2, 0.05])  # the rest belongs to unknown words
+    n, seen = np.array([9.0, 40.0, 1.0]), np.array([50.0, 50.0, 7.0])
+    group, word = np.array([0, 0, 1]), np.array([2, 3, 0])
+    weights, log_sums = maxent.fit_pairs(group, n, seen, share[word])
+    for g, total in enumerate((50, 7)):
+        raised = np.append(share, 0.05)
+        raised[word[group == g]] *= np.exp(weights[group == g])
+        assert np.isclose(np.log(raised.sum()), log_sums[g])
+        likely = raised / raised.sum()
+        claimed = n[group == g] - maxent.DISCOUNT
+        expected = (claimed + share[word[group == g]] * (total - claimed.sum())) / total
+        assert np.allclose(likely[word[group == g]], expected, atol=0.01)
+
+
+def test_probabilities_of_all_next_words_sum_to_one(spark):
+    """Made-up texts over five words: the scores of every possible last word, the end and an unknown word."""
+    draw = np.random.default_rng(3)
+    known = ["ab", "cd", "ef", "gh", "ij"]
+    texts = [" ".join(np.array(known)[(draw.integers(5) + np.arange(9) * draw.integers(1, 3)) % 5]) for _ in range(300)]
+    trained = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = maxent.train(trained, maxent.count_words(trained))
+    for start in ("", "ab", "ab cd", "zz", "ef zz gh"):
+        total = 0.0
+        for word in [*known, "unknown", ""]:
+            stream, first = maxent.tokens(pa.record_batch({"text": [f"{start} {word}"]}))
+            at = len(start.split())
+            own, (place, last) = maxent.word_classes(stream, model.classes, model.size), maxent.neighbours(stream, first, model.frequent)
+            of_class = maxent.class_log_probabilities(model.weights, maxent.features(stream, first, model.size.features))[at, own[at]]
+            count = model.counts[place[at]] if place[at] >= 0 else 0
+            p = np.exp(of_class + model.log_within(own, place, last)[at]) * (count + 0.5) / model.class_totals[own[at]]
+            if word != "unknown":
+                total += p
+        # What is left is the share of unknown words, half a count in each class.
+        unknown = 0.0
+        for k in range(model.size.classes):
+            row = maxent.class_log_probabilities(model.weights, maxent.features(stream, first, model.size.features))[at, k]
+            unknown += np.exp(row - model.log_sums[last[at], k]) * 0.5 / model.class_totals[k]
+        assert np.isclose(total + unknown, 1), start
+
+
+def test_places_of_keys():
+    keys = np.unique(np.random.default_rng(5).integers(0, 2**64, 5000, dtype=np.uint64))
+    assert (maxent.Lookup(keys[::2]).find(keys) == np.where(np.arange(len(keys)) % 2, -1, np.arange(len(keys)) // 2)).all()
+    assert (maxent.Lookup(keys[:0]).find(keys) == -1).all()
+
+
 def test_unseen_training_rows(make_docs):
     row = maxent.score(make_docs(["a b"]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
