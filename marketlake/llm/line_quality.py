@@ -1,10 +1,11 @@
 """Line-first cleaning of documents by quality rules.
 
-Every line is judged by itself: by its punctuation, by marks of navigation
-and by boilerplate phrases. Failing lines are removed, and a document is
-rejected when too much of its text went with them, when it is too short or when
-it repeats itself. Only DataFrame functions run here, in one pass without a
-shuffle.
+Every line is judged: by its punctuation, by marks of navigation, by standing
+in a run of short lines that end in no punctuation, as menus do, by boilerplate
+phrases, and by recurring in many unlike documents. Failing lines are removed,
+and a document is rejected when too much of its text went with them, when it is
+too short or when it repeats itself. Only DataFrame functions run here. Lines are
+counted over the whole table first; the documents themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +22,18 @@ BOILERPLATE = (
     "all rights reserved", "terms of service", "terms of use", "privacy policy", "accept cookies", "cookie policy", "uses cookies",
     "enable javascript", "subscribe to our newsletter", "sign up for our newsletter", "click here to", "log in to comment",
     "share on facebook", "share on twitter", "powered by wordpress", "back to top", "skip to content", "add to cart",
+    "alle rechte vorbehalten", "datenschutzerklärung", "impressum", "nutzungsbedingungen", "cookies akzeptieren", "newsletter abonnieren",
+    "nach oben", "in den warenkorb", "auf facebook teilen",
+    "tous droits réservés", "mentions légales", "politique de confidentialité", "conditions d'utilisation", "accepter les cookies",
+    "haut de page", "ajouter au panier", "partager sur facebook",
+    "todos los derechos reservados", "aviso legal", "política de privacidad", "política de cookies", "aceptar cookies", "términos de uso",
+    "volver arriba", "añadir al carrito", "compartir en facebook",
 )
 BOILERPLATE_CHARS = 200
+# A menu is a run of at least so many lines, each with at most so many words and characters.
+MENU_LINES, MENU_WORDS, MENU_CHARS = 4, 4, 40
+# Shorter lines, such as a closing bracket, recur in good texts too.
+RECURRING_WORDS = 3
 WINDOW = 5
 
 
@@ -43,6 +54,47 @@ def line_fault(line: Column) -> Column:
     )
 
 
+def menu_entry(line: Column) -> Column:
+    """Whether a line is short and ends in no punctuation."""
+    text = F.btrim(line, F.lit(SPACES))
+    return (F.length(text) <= MENU_CHARS) & ~text.rlike(r"[\p{Punct}…。！？»”’]$") & (F.size(F.split(text, BREAK)) <= MENU_WORDS)
+
+
+def line_key(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(SPACES)))
+
+
+def recurring_lines(docs: DataFrame, text_col: str = "text", share: float = 0.001, least: int = 10) -> list[int]:
+    """Keys of short lines that stand in at least ``share`` of all documents, and in ``least`` of them.
+
+    Copies of a document don't make its lines recur: at least half of the
+    documents with the line must differ in the window of words that hashes lowest
+    in their other lines, which most near-copies have in common. As each line needs its share of the
+    documents, there are at most ``1 / share`` times as many such lines as a
+    document has on average, whatever the size of the table.
+    """
+    least = max(least, share * docs.count())
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    short = F.filter(F.split("text", "\n"), lambda x: (F.length(x) <= BOILERPLATE_CHARS) & (F.size(split_words(x)) >= RECURRING_WORDS))
+    keys = F.array_distinct(F.transform(short, line_key))
+    counted = texts.select(F.explode(keys).alias("key")).groupBy("key").count().where(F.col("count") >= least)
+    frequent = [r.key for r in counted.collect()]
+    if not frequent:
+        return []
+    found = texts.select("text", F.filter(keys, lambda k: k.isin(frequent)).alias("keys")).where(F.size("keys") > 0)
+
+    def lowest(line: Column) -> Column:
+        hashes = F.transform(F.array(split_words(line)), lambda ws: F.array_min(F.transform(ws, lambda w, i: F.xxhash64(w, *(F.get(ws, i + k) for k in range(1, WINDOW))))))
+        return F.struct(hashes[0].alias("lowest"), line_key(line).alias("key"))
+
+    # The lowest window outside the line itself is in one of the two lines that come first.
+    first = F.slice(F.array_sort(F.array_distinct(F.transform(F.split("text", "\n"), lowest))), 1, 2)
+    unlike = found.select("keys", first.alias("first")).select(F.explode("keys").alias("key"), "first").select(
+        "key", F.get(F.filter("first", lambda x: x["key"] != F.col("key")), F.lit(0))["lowest"].alias("lowest")
+    ).groupBy("key", "lowest").count().groupBy("key").agg(F.count("*").alias("unlike"), F.sum("count").alias("n"))
+    return [r.key for r in unlike.where((F.col("unlike") >= least) & (2 * F.col("unlike") >= F.col("n"))).collect()]
+
+
 def words_in_repeated_windows(windows: Column, size: int = WINDOW) -> Column:
     """How many words lie in windows that occur again, given the hash of the window at each word."""
     ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -67,23 +119,33 @@ def clean_lines(docs: DataFrame, text_col: str = "text", least_words: int = 10,
     than ``most_repeated`` of them in repeated runs of five), ``faults`` (how
     many lines broke each rule), ``text`` (the lines that passed) and ``kept``:
     false when ``base_failed`` or when less than ``least_text`` of the
-    characters passed.
+    characters passed. Lines of a menu count as ``navigation``, recurring ones as
+    ``boilerplate``. Recurring lines are counted when this is called.
 
     A null text counts as an empty one, which fails. Repeated rows are judged
     each; an empty table stays empty. A column named ``quality`` is replaced.
     """
+    recurring = recurring_lines(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     has_word = F.btrim("text", F.lit(SPACES)) != ""
     # Each step is a projection of its own: what a later one uses twice is worked out once.
     hashed = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "quality")).alias("row"), text.alias("text")).withColumns({
         "words": split_words(F.col("text")),
         "lines": F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""),
-    }).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    }).withColumns({"hashes": F.transform("words", lambda w: F.xxhash64(w)), "entries": F.transform("lines", menu_entry)}).withColumn(
+        "menus", F.transform("entries", lambda e, i: e & F.forall(F.slice("entries", i + 1, MENU_LINES), lambda x: x) & (i + MENU_LINES <= F.size("entries")))
+    )
+
+    def fault(line: Column, i: Column) -> Column:
+        in_menu = F.exists(F.array(*(F.coalesce(F.get("menus", i - k), F.lit(False)) for k in range(MENU_LINES))), lambda x: x)
+        found = F.coalesce(line_fault(line), F.when(in_menu, "navigation"))
+        return F.coalesce(found, F.when(line_key(line).isin(recurring), "boilerplate")) if recurring else found
+
     # Windows that would pass the end hash fewer words, so no two of them are equal.
     counted = hashed.withColumn(
         "windows", F.transform("hashes", lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW))))
     ).select(
-        "row", "lines", F.transform("lines", lambda x: F.struct(x.alias("line"), line_fault(x).alias("fault"))).alias("judged_lines"),
+        "row", "lines", F.transform("lines", lambda x, i: F.struct(x.alias("line"), fault(x, i).alias("fault"))).alias("judged_lines"),
         F.when(has_word, F.size("words")).otherwise(0).cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),

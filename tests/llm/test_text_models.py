@@ -152,6 +152,26 @@ def test_failing_lines_go_before_the_verdict(make_docs):
     assert found[0].text == good and tuple(found[0].faults) == (0, 1, 1)
 
 
+def test_menus_and_boilerplate_of_other_languages_fail(make_docs):
+    """Made-up pages: a plain menu, a German footer, and a text with a short list."""
+    menu = "\n".join(["Home", "Products", "About us", "News", "Our team", "Careers", "Press", "Contact", "Help", "Shop", "Blog", "Login"])
+    footer = "Alle Rechte vorbehalten\nDatenschutzerklärung und Impressum\nJetzt unseren Newsletter abonnieren\nZurück nach oben"
+    listed = f"{prose(3, 60)}\nred\ngreen\nblue\n{prose(4, 60)}"
+    found = {r.doc_id: r.quality for r in line_quality.clean_lines(make_docs([menu, footer, listed])).collect()}
+    assert [found[i].kept for i in range(3)] == [False, False, True]
+    assert found[0].text == "" and found[0].faults.navigation == 12 and found[2].text == listed
+
+
+def test_lines_recurring_in_unlike_documents_go(make_docs):
+    """Made-up texts: one line stands in twelve unlike documents, another in twelve copies of one."""
+    line, copied = "Read more stories like this one below.", "This sentence is part of the story."
+    texts = [f"{prose(i, 40)}\n{line}" for i in range(12)] + [f"{prose(99, 60)}\n{copied}\n" + prose(98, 60)] * 12 + [line + " " + prose(97, 20), None]
+    found = {r.doc_id: r.quality for r in line_quality.clean_lines(make_docs(texts)).collect()}
+    assert all(found[i].text == prose(i, 40) and found[i].faults.boilerplate == 1 and found[i].kept for i in range(12))
+    assert all(found[i].text == texts[i] for i in range(12, 25))
+    assert line_quality.clean_lines(make_docs(texts).limit(0)).count() == 0
+
+
 def test_scripts_and_icons_divide_no_paragraph():
     """Made-up pages with tags in unusual places."""
     def blocks(html: str) -> list[str]:
