@@ -97,6 +97,27 @@ def dedupe_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.dedupe_payloads(_payloads(spark, tables_dir))
 
 
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of each exchange's accepted responses, with its JSON types and first and last appearance.
+
+    A field is named by its path: ``$.markets[].name`` is the name of any listed
+    market. A new path, a new type or a path no longer seen tells that an API
+    changed. Each body is reduced to its distinct fields before any shuffle.
+    """
+    fields = pl.decode(
+        _payloads(spark, tables_dir).select("payload_id", "exchange", "endpoint", "fetched_at", "status", "body"),
+        {"fields": lambda v: F.when(v.isNotNull(), pl.field_types(v, F.col("body")))},
+    ).where("read_error IS NULL").select("payload_id", "exchange", "endpoint", "fetched_at", "fields").dropDuplicates(["payload_id"])
+    found = fields.select("exchange", "endpoint", "fetched_at", F.explode("fields").alias("field"))
+    counted = found.groupBy("exchange", "endpoint", "field").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    return counted.select(
+        "exchange", "endpoint", F.expr("substring(field, instr(field, ' ') + 1)").alias("path"), F.substring_index("field", " ", 1).alias("type"),
+        "responses", "first_seen", "last_seen",
+    )
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses landed, accepted and unreachable per collection run and endpoint.
 

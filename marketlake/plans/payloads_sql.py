@@ -401,6 +401,29 @@ FROM payloads
 GROUP BY exchange, endpoint, base, quote, period, fetched_at, status, body
 """
 
+# Keys are looked up by JSON pointers, in which ~ and / are written ~0 and ~1.
+PAYLOAD_FIELDS_SQL = f"""
+WITH RECURSIVE landed AS (SELECT DISTINCT ON (payload_id) * FROM payloads),
+walk AS (
+  SELECT payload_id, '$' AS path, body::JSON AS v FROM landed WHERE {_READ_ERROR} IS NULL
+  UNION ALL
+  SELECT payload_id, path || c.step, c.v FROM (
+    SELECT payload_id, path, unnest(CASE json_type(v)
+      WHEN 'OBJECT' THEN list_transform(json_keys(v), lambda k: {{'step': '.' || k, 'v': json_extract(v, '/' || replace(replace(k, '~', '~0'), '/', '~1'))}})
+      WHEN 'ARRAY' THEN list_transform(json_extract(v, '$[*]'), lambda e: {{'step': '[]', 'v': e}}) END) AS c
+    FROM walk WHERE json_type(v) IN ('OBJECT', 'ARRAY')
+  )
+),
+fields AS (
+  SELECT DISTINCT payload_id, path, CASE json_type(v)
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM walk
+)
+SELECT exchange, endpoint, path, type, count(*) AS responses, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM fields JOIN landed USING (payload_id) GROUP BY ALL
+"""
+
 RUN_SUMMARY_SQL = f"""
 WITH {CHECKED}
 SELECT c.run_id, r.started_at, c.endpoint, count(*) AS responses,
@@ -500,6 +523,7 @@ READS = {
     "candle_revisions": CANDLE_REVISIONS_SQL,
     "dedupe_payloads": DEDUPE_PAYLOADS_SQL,
     "run_summary": RUN_SUMMARY_SQL,
+    "payload_fields": PAYLOAD_FIELDS_SQL,
     "to_utc": TO_UTC_SQL,
     "create_tables": CREATE_TABLES_SQL,
 }

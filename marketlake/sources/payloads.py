@@ -182,6 +182,47 @@ def _candle_bars(v: Column) -> Column:
     return F.arrays_zip(*arrays)
 
 
+_CHILD = "struct<path:string,value:variant>"
+
+
+def _json_type(value: Column, members: Column, elements: Column) -> Column:
+    scalar = F.schema_of_variant(value)
+    return (
+        F.when(members.isNotNull(), "object").when(elements.isNotNull(), "array").when(F.is_variant_null(value), "null")
+        .when(scalar == "STRING", "string").when(scalar == "BOOLEAN", "boolean").otherwise("number")
+    )
+
+
+def field_types(v: Column, body: Column) -> Column:
+    """The JSON type and path of every value in a parsed body, each pair once, as ``type path``.
+
+    The body is walked level by level, with the values of one level held at a
+    time. No value lies deeper than the body has opening brackets, and levels
+    below the last one cost next to nothing.
+    """
+    def opened(n: Column) -> Column:
+        return F.struct(
+            n["path"].alias("path"), n["value"].alias("value"),
+            F.try_variant_get(n["value"], "$", "map<string,variant>").alias("members"), F.try_variant_get(n["value"], "$", "array<variant>").alias("elements"),
+        )
+
+    def children(n: Column) -> Column:
+        members = F.transform(F.map_entries(n["members"]), lambda e: F.struct(F.concat(n["path"], F.lit("."), e["key"]).alias("path"), e["value"].alias("value")))
+        elements = F.transform(n["elements"], lambda e: F.struct(F.concat(n["path"], F.lit("[]")).alias("path"), e.alias("value")))
+        return F.coalesce(members, elements, F.array().cast(f"array<{_CHILD}>"))
+
+    def descend(state: Column, _: Column) -> Column:
+        def with_level(level: Column) -> Column:
+            found = F.transform(level, lambda n: F.concat(_json_type(n["value"], n["members"], n["elements"]), F.lit(" "), n["path"]))
+            return F.struct(F.flatten(F.transform(level, children)).alias("level"), F.array_distinct(F.concat(state["found"], found)).alias("found"))
+
+        return F.when(F.size(state["level"]) == 0, state).otherwise(_bind(F.transform(state["level"], opened), with_level))
+
+    brackets = F.length(body) - F.length(F.translate(body, "[{", ""))
+    start = F.struct(F.array(F.struct(F.lit("$").alias("path"), v.alias("value"))).alias("level"), F.array().cast("array<string>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(0), brackets), start, descend, lambda state: state["found"])
+
+
 # Typed extraction per endpoint: output name -> function of the parsed body.
 # Config lists given as JSON objects yield NULL; candle arrays are zipped into
 # one struct per index, fields named after the arrays.

@@ -8,6 +8,7 @@ import pytest
 
 from marketlake import schemas
 from marketlake.operators import parsing
+from marketlake.plans import payloads
 from marketlake.sources import payloads as pl
 
 T0 = dt.datetime(2025, 11, 10, 0, 0, 0)
@@ -133,3 +134,21 @@ def test_dedupe_payloads_collapses_resends(spark):
     assert got == [2, 4]
     again = sorted(r.payload_id for r in pl.dedupe_payloads(pl.dedupe_payloads(df).select(*schemas.PAYLOADS.names)).collect())
     assert again == got
+
+
+def test_fields_of_bodies_at_any_depth(spark, tmp_path):
+    deep = '{"a":' * 60 + "1" + "}" * 60
+    # Made-up bodies: a field with two types, odd keys, a repeated response and refused ones.
+    _rows(spark, [
+        (1, "config", 200, '{"m":[{"n":"x"},{"n":1.5},{"n":null}],"A b":{},"a.b":[[true]]}'),
+        (1, "config", 200, '{"m":[{"n":"x"},{"n":1.5},{"n":null}],"A b":{},"a.b":[[true]]}'),
+        (2, "config", 200, '{"m":[]}'), (3, "config", 200, "null"), (4, "config", 500, '{"z":1}'), (5, "config", 200, '{"z":'),
+        (6, "orderbook", 200, "7"), (7, "candles", 200, deep),
+    ]).write.parquet(str(tmp_path / "payloads.parquet"))
+    got = {(r.endpoint, r.path, r.type): r.responses for r in payloads.payload_fields(spark, str(tmp_path)).collect()}
+    assert {k[1:]: n for k, n in got.items() if k[0] == "config"} == {
+        ("$", "object"): 2, ("$.m", "array"): 2, ("$.m[]", "object"): 1, ("$.m[].n", "string"): 1, ("$.m[].n", "number"): 1, ("$.m[].n", "null"): 1,
+        ("$.A b", "object"): 1, ("$.a.b", "array"): 1, ("$.a.b[]", "array"): 1, ("$.a.b[][]", "boolean"): 1,
+    }
+    assert got["orderbook", "$", "number"] == 1
+    assert got["candles", "$" + ".a" * 60, "number"] == 1 and sum(k[0] == "candles" for k in got) == 61

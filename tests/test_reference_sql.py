@@ -129,6 +129,7 @@ PAYLOAD_JOBS = {
     "candle_revisions": store.candle_revisions,
     "dedupe_payloads": payloads.dedupe_payloads,
     "run_summary": payloads.run_summary,
+    "payload_fields": payloads.payload_fields,
     "to_utc": payloads.to_utc,
     "create_tables": create_tables,
 }
