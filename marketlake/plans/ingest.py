@@ -57,11 +57,13 @@ class Job:
 
         The decoded rows (body dropped) feed both the step and its rejects,
         so they are persisted until ``close``; a lost block is recomputed
-        from the landed files.
+        from the landed files. They are counted at once, which decodes them in
+        one pass: a plan that reads them twice would otherwise do so twice.
         """
         if endpoint not in self._decoded:
             rows = pl.refuse_unstorable(pl.decode_endpoint(self._payloads, endpoint), endpoint)
             self._decoded[endpoint] = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            rows.count()
         return self._decoded[endpoint]
 
     def responses(self, endpoint: str) -> DataFrame:

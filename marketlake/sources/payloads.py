@@ -9,6 +9,9 @@ projection, so the shuffle carries the extracted arrays rather than raw text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +124,19 @@ def _key_errors(v: Column) -> Column:
     )
 
 
+def _is_complete(typed: Column, names: list[str]) -> Column:
+    """True if the typed values show that no required key is missing, which saves looking for each.
+
+    A value that was extracted had its key. Candle arrays of unequal length leave NULLs.
+    """
+    def all_there(name: str, keys: list[str]) -> Column:
+        return F.coalesce(F.forall(typed[name], lambda e: reduce(and_, [e[k].isNotNull() for k in keys])), F.lit(False))
+
+    if "orders" in names:
+        return all_there("orders", ["rate", "qty", "side"])
+    return all_there("bars", schemas.CANDLE_ARRAYS) if "bars" in names else F.lit(False)
+
+
 def decode(payloads: DataFrame, typed: dict | None = None) -> DataFrame:
     """Payload rows plus ``read_error``, ``error`` and any ``typed`` extractions.
 
@@ -138,11 +154,13 @@ def decode(payloads: DataFrame, typed: dict | None = None) -> DataFrame:
 
     def fields(v: Column) -> Column:
         read_err = body_error(F.col("status"), F.col("body"), v)
-        return F.struct(
+        if not typed:
+            return F.struct(read_err.alias("read_error"), F.coalesce(read_err, _key_errors(v)).alias("error"))
+        return _bind(F.struct(*[fn(v).alias(name) for name, fn in typed.items()]), lambda t: F.struct(
             read_err.alias("read_error"),
-            F.coalesce(read_err, _key_errors(v)).alias("error"),
-            *[fn(v).alias(name) for name, fn in typed.items()],
-        )
+            F.coalesce(read_err, F.when(~_is_complete(t, list(typed)), _key_errors(v))).alias("error"),
+            *[t[name].alias(name) for name in typed],
+        ))
 
     parsed = F.transform(F.array(parse_body(F.col("body"))), fields)
     return payloads.select("*", F.inline(parsed))

@@ -127,10 +127,19 @@ class Tables:
         return df.select(*schemas.ALL_TABLES[name].names)
 
     def _writer(self, name: str, df: DataFrame):
-        w = self._with_layout(name, df).write
-        if name in _ON_DISK:
-            w = w.partitionBy(_ON_DISK[name][1])
-        return w
+        return self._by_partition(name, self._with_layout(name, df))
+
+    def _by_partition(self, name: str, rows: DataFrame):
+        """A writer of rows in the table's layout.
+
+        The rows of a day or month are brought together first. Otherwise every task
+        writes a file for each, and their number grows with tasks times days.
+        Spark splits what is too much for one task.
+        """
+        if name not in _ON_DISK:
+            return rows.write
+        part = _ON_DISK[name][1]
+        return rows.hint("rebalance", F.col(part)).write.partitionBy(part)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, if there are any; partitioned tables get their partition column."""
@@ -163,9 +172,7 @@ class Tables:
 
     def _copy_in(self, name: str, mode: str, folder: str) -> None:
         """Put laid-down rows in place of the old ones; may be repeated."""
-        rows = self.spark.read.parquet(f"{folder}/rows").write
-        if name in _ON_DISK:
-            rows = rows.partitionBy(_ON_DISK[name][1])
+        rows = self._by_partition(name, self.spark.read.parquet(f"{folder}/rows"))
         rows.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(name))
 
     def finish_rewrites(self) -> None:

@@ -53,6 +53,29 @@ def test_create_tables_is_idempotent(spark, scratch):
         assert Tables(spark, scratch).read(name).schema == schemas.STORED[name]
 
 
+def test_a_day_is_written_by_one_task(spark, scratch):
+    levels = spark.range(400, numPartitions=8).select(
+        F.lit(1).cast("long").alias("marketID"), (F.lit("2024-01-01").cast("timestamp") + F.make_dt_interval(F.col("id") % 5)).alias("TimeStamp"),
+        F.lit("buy").alias("side"), F.col("id").alias("rate"), F.col("id").alias("qty"),
+    )
+    Tables(spark, scratch).append("books", levels)
+    assert Tables(spark, scratch).read("books").count() == 400
+    assert len(list(Path(scratch, "books.parquet").rglob("*.parquet"))) == 5
+
+
+def test_bodies_are_decoded_before_they_are_used(spark, scratch):
+    create_tables(spark, scratch)
+    body = '{"orders":[{"rate":1,"qty":2,"side":1}]}'
+    rows = [(i, 1, "ex", "orderbook", "a", "b", None, dt.datetime(2024, 1, 1), 200, body) for i in range(3)]
+    values = dict(zip(["payload_id", "run_id", "exchange", "endpoint", "base", "quote", "period", "fetched_at", "status", "body"], zip(*rows, strict=True), strict=True))
+    payloads = spark.createDataFrame([tuple(values[c][i] for c in schemas.PAYLOADS.names) for i in range(3)], schemas.PAYLOADS)
+    with ingest.Job(spark, None, scratch, payloads=payloads, runs=payloads) as job:
+        before = {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+        job.decoded("orderbook")
+        kept = [r for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.id() not in before]
+        assert [r.numCachedPartitions() == r.numPartitions() for r in kept] == [True]
+
+
 def _snapshot(spark, store):
     t = Tables(spark, store)
     return {name: sorted(map(tuple, t.read(name).collect()), key=str) for name in STORED + ["rejects"]}
