@@ -34,6 +34,8 @@ from marketlake.llm.batches import Words, materialize, mix, read_documents, slic
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 16, 4
+# Candidates are marked in this many bits (8 MB), however many there are.
+MARKS, _BLOCK = 1 << 26, 1 << 15
 _SLICE_BYTES = 4 << 20
 
 
@@ -103,12 +105,39 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("content"), lists, pa.array(has_words)], names=["id", "content", "bands", "has_words"])
 
 
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            rows, hashes, _ = shingles(words(*text_bytes(part.column("text"))))
-            ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(ends, hashes.astype(np.int64))], names=["node", "shingles"])
+def mark(ids: Column | str) -> Column:
+    """The place of an id's mark."""
+    return F.pmod(F.xxhash64(ids), F.lit(MARKS))
+
+
+def marks_of(nodes: DataFrame) -> np.ndarray:
+    """All marks as packed bits, set where a ``node`` has its own."""
+    found = nodes.select(mark("node").alias("at")).groupBy(F.floor(F.col("at") / _BLOCK).alias("block")).agg(F.bitmap_construct_agg(F.col("at") % _BLOCK).alias("bits")).toArrow()
+    marks = np.zeros((MARKS // _BLOCK, _BLOCK // 8), np.uint8)
+    for block, bits in zip(found.column("block").to_pylist(), found.column("bits").to_pylist(), strict=True):
+        marks[block] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the texts whose ``id`` is among the nodes.
+
+    Texts are picked by their marks where they are read, so only sets of shingles
+    are shuffled. A few other texts share a mark and pass too; joins leave them out.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(marks_of(nodes))
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("at").to_numpy()
+            chosen = batch.filter(pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            for part in slices(chosen, "text"):
+                rows, hashes, _ = shingles(words(*text_bytes(part.column("text"))))
+                ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(ends, hashes.astype(np.int64))], names=["node", "shingles"])
+
+    rows = texts.where("id is not null").select("id", "text", mark("id").alias("at"))
+    return rows.mapInArrow(shingled, "node long, shingles array<long>").groupBy("node").agg(F.max("shingles").alias("shingles"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -202,10 +231,7 @@ def find_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id
     members = nodes.where("has_words").select("node", F.explode(F.array_distinct("bands")).alias("band"))
     # A band with one node has no pair.
     shared = materialize(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band"))
-    sets = materialize(
-        texts.join(shared.select("node").distinct(), F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"), "text")
-        .mapInArrow(_shingled, "node long, shingles array<long>").groupBy("node").agg(F.max("shingles").alias("shingles"))
-    )
+    sets = materialize(shingle_sets(texts, shared.select("node")))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar. Only the sets of candidates are shuffled while those are few."""

@@ -46,6 +46,14 @@ def test_links_between_texts_of_one_template(make_docs):
     assert found == {i: i if i < 200 else i - i % 2 for i in range(224)}
 
 
+def test_only_sets_of_candidates_are_shuffled(spark):
+    texts = spark.createDataFrame([(i, prose(i, 20)) for i in range(200)] + [(None, "no id")], "id long, text string")
+    sets = near_duplicates.shingle_sets(texts, spark.createDataFrame([(3,), (77,), (77,)], "node long"))
+    assert {r.node: len(r.shingles) for r in sets.collect()} == {3: 16, 77: 16}
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(node") > 0 and "Join" not in plan
+
+
 def test_texts_of_one_template_are_no_candidates(spark):
     """Sets that share 84 of 100 shingles are about 0.72 alike, however many there are."""
     for n in (200, 1000):
