@@ -134,13 +134,12 @@ def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     starts, ends = np.flatnonzero(start), np.flatnonzero(last) + 1
     lengths = ends - starts
     letters = data[inside]
-    if lower:
-        letters = LOWER[letters]
+    codes = _BYTE_CODE[LOWER] if lower else _BYTE_CODE
     at = np.cumsum(lengths) - lengths
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
     place = np.arange(len(letters)) - np.repeat(at, lengths)
-    values = _BYTE_CODE[letters] * powers(int(lengths.max()))[place]
+    values = codes[letters] * powers(int(lengths.max()))[place]
     return Words(starts, ends, mix(np.add.reduceat(values, at)), np.searchsorted(starts, bounds))
 
 

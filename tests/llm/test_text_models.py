@@ -102,6 +102,24 @@ def test_probabilities_of_all_next_words_sum_to_one(spark):
         assert np.isclose(total + unknown, 1), start
 
 
+def test_rare_pairs_count_as_much_as_frequent_ones(spark, monkeypatch):
+    """Made-up texts, some not trained on: scores are the same whichever words and pairs are sent to every task."""
+    draw = np.random.default_rng(4)
+    names = np.array([f"w{i}" for i in range(60)])
+    texts = [" ".join(names[(draw.zipf(1.4, 12) * draw.integers(1, 4)) % 60]) for _ in range(150)] + [None, "", "w1 new w2 w2", "new new w59 w58"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(maxent, "learn_classes", lambda texts, contexts, size: np.arange(size.buckets) % (size.classes - 1))
+    monkeypatch.setattr(maxent, "number_of_parts", lambda n_tokens: 3)
+    found = []
+    for share in (2.0**-20, 0.02, 0.9):
+        monkeypatch.setattr(maxent, "FREQUENT_SHARE", share)
+        found.append(sorted(map(tuple, maxent.score(docs, F.col("doc_id") % 5 != 1).collect())))
+    assert len(found[0]) == len(texts)
+    for other in found[1:]:
+        assert [row[:5] for row in other] == [row[:5] for row in found[0]]
+        assert np.allclose([row[5:] for row in other], [row[5:] for row in found[0]], atol=1e-4)
+
+
 def test_places_of_keys():
     keys = np.unique(np.random.default_rng(5).integers(0, 2**64, 5000, dtype=np.uint64))
     assert (maxent.Lookup(keys[::2]).find(keys) == np.where(np.arange(len(keys)) % 2, -1, np.arange(len(keys)) // 2)).all()
