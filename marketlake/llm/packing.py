@@ -116,10 +116,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     rules = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(rules.value)
-        for batch in batches:
-            for part in slices(batch, "text", ENCODED_BYTES):
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(coder.counts(part.column("text")) + 1)], names=[id_col, "n_tokens"])
+        with encoder(rules.value) as coder:
+            for batch in batches:
+                for part in slices(batch, "text", ENCODED_BYTES):
+                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(coder.counts(part.column("text")) + 1)], names=[id_col, "n_tokens"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(count, f"`{id_col}` long, n_tokens long")
 

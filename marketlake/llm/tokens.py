@@ -3,7 +3,7 @@
 Byte-level BPE never merges across the start of a white-space run, so a text's
 ids are those of its chunks, each a white-space run with the word after it,
 laid end to end. Most chunks repeat, and each distinct one is encoded once per
-worker, many in one go: ids know how many bytes they stand for, which tells the
+task, many in one go: ids know how many bytes they stand for, which tells the
 chunks apart again. Texts with white space outside ASCII, and all texts of vocabularies
 that split differently, are encoded whole.
 """
@@ -27,9 +27,11 @@ _OTHER_SPACES = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}
 _BETWEEN = r"^[\t-\r ]+[^\t-\r " + _OTHER_SPACES[1:-1] + "]+$"
 # Chunks encoded in one go.
 _TOGETHER = 100
+# Chunks learned at once: the tokenizer's own results take far more memory than their ids.
+_LEARNED = 20_000
 # Text bytes to encode at once: larger slices repeat fewer chunks.
 ENCODED_BYTES = 4 << 20
-# Chunks and ids kept per worker before the memory starts afresh.
+# Chunks and ids kept per task before the memory starts afresh.
 _MOST_CHUNKS, _MOST_IDS = 400_000, 8_000_000
 
 
@@ -45,7 +47,11 @@ def read_vocabulary(path: str) -> str:
 
 
 class Encoder:
-    """Encodes columns of texts; keeps the ids of chunks it has seen."""
+    """Encodes columns of texts; keeps the ids of chunks it has seen.
+
+    Tasks use it in a ``with`` block: Spark keeps workers for the tasks of later
+    jobs, and chunks left behind would add to the memory that those jobs need.
+    """
 
     def __init__(self, vocabulary: str):
         rules = json.loads(vocabulary)
@@ -61,16 +67,22 @@ class Encoder:
         self.widths[list(names.values())] = [len(name) for name in names]
         for added in rules.get("added_tokens", []):
             self.widths[added["id"]] = len(added["content"].encode())
-        self._forget()
+        self.forget()
+
+    def __enter__(self) -> Encoder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the chunks seen, but not the vocabulary."""
         self.known: dict[bytes, int] = {}
         self.lengths: list[int] = []
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        if not chunks:
-            return
+    def _learn(self, chunks: list[bytes]) -> np.ndarray:
+        """Number new chunks and note their lengths; returns their ids, end to end."""
         fit = pc.match_substring_regex(pa.array(chunks, pa.large_binary()).cast(pa.large_string()), _BETWEEN).to_pylist() if self.chunked else [False] * len(chunks)
         joined, alone = list(itertools.compress(chunks, fit)), [c for c, f in zip(chunks, fit, strict=True) if not f]
         texts = [b"".join(joined[i : i + _TOGETHER]).decode() for i in range(0, len(joined), _TOGETHER)]
@@ -80,13 +92,13 @@ class Encoder:
         last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))))
         self.known.update(zip([*joined, *alone], itertools.count(len(self.lengths))))
         self.lengths += np.diff(last, prepend=-1).tolist() + [len(x) for x in found[len(texts) :]]
-        self.ids = np.concatenate([self.ids, ids])
+        return ids
 
     def lookup(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk of all texts its number in this memory, and the first chunk of each text."""
         data, bounds = text_bytes(column)
         if len(self.known) > _MOST_CHUNKS or len(self.ids) > _MOST_IDS:
-            self._forget()
+            self.forget()
         if not len(data):
             return np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
         cut = SPACE[data]
@@ -99,7 +111,8 @@ class Encoder:
         ends = np.append(starts, len(data)).astype(np.int64)
         chunks = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
-        self._learn([c for c in distinct if c not in self.known])
+        new = [c for c in distinct if c not in self.known]
+        self.ids = np.concatenate([self.ids, *(self._learn(new[i : i + _LEARNED]) for i in range(0, len(new), _LEARNED))])
         known = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         return known[chunks.indices.to_numpy()], np.searchsorted(starts, bounds)
 
@@ -122,7 +135,9 @@ _encoders: dict[int, Encoder] = {}
 
 
 def encoder(vocabulary: str) -> Encoder:
-    """The worker's encoder for a vocabulary, kept between tasks."""
+    """The worker's encoder for a vocabulary, which stays loaded between tasks."""
+    # A task has one core; threads for all cores of the machine would each hold memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = hash(vocabulary)
     if key not in _encoders:
         _encoders.clear()

@@ -36,6 +36,17 @@ def test_token_files_round_trip(spark, make_docs, scratch):
         start += len(ids)
 
 
+def test_tasks_leave_no_chunks_in_workers_that_later_jobs_use(spark, make_docs):
+    assert packing.count_tokens(make_docs([prose(i) for i in range(64)]), tokens.vocabulary_path()).count() == 64
+
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"chunks": pa.array([len(e.known) for e in tokens._encoders.values()], pa.int64())})
+
+    left = [r.chunks for r in spark.range(64, numPartitions=64).mapInArrow(held, "chunks long").collect()]
+    assert left and not any(left)
+
+
 def test_equal_texts_share_a_shard_and_sizes_are_near(make_docs):
     texts = [prose(i, 20) for i in range(300)] + [prose(1, 20)] * 5 + [None, ""]
     rows = shards.assign_shards(make_docs(texts), 4).collect()
